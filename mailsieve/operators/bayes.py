@@ -32,9 +32,11 @@ MAX_CLASSES = 10_000
 
 def training_statistics(docs: DataFrame, label_col: str = "label", tokens_col: str = "tokens") -> DataFrame:
     """label, word, n; rows with a null word hold the number of documents of the label."""
+    # No filter on the tokens here: it would be pushed below the projection
+    # and evaluate the cleaning twice. A null token array explodes to nothing.
     marked = F.concat(F.col(tokens_col), F.array(F.lit(None).cast("string")))
     return (
-        docs.where(F.col(label_col).isNotNull() & F.col(tokens_col).isNotNull())
+        docs.where(F.col(label_col).isNotNull())
         .select(F.col(label_col).alias("label"), F.explode(marked).alias("word"))
         .groupBy("label", "word")
         .agg(F.count("*").alias("n"))

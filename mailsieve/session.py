@@ -60,10 +60,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage by a reliable checkpoint in the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint root and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing the plan) and computes the plan exactly once, where an eager
+    ``checkpoint()`` of an uncached plan computes it twice.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:

@@ -5,8 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables whose rows carry whole texts; per-row cleaning dominates their cost.
+TEXT_TABLES = frozenset({"documents", "mail_files", "incoming_files", "pages", "conversations"})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has cores.
+
+    Large inputs already come in many splits and are returned unchanged. A
+    small file is one split; without this, all per-row text work on it would
+    run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 class Tables:
-    """Lazy access to ``<folder>/<name>.parquet`` tables, one DataFrame per name."""
+    """Lazy access to ``<folder>/<name>.parquet`` tables, one DataFrame per name.
+
+    Text tables are spread over the session's cores when their scan has fewer
+    splits than cores (see ``spread``).
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -18,7 +39,8 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.spark.read.parquet(self.path(name))
+            df = self.spark.read.parquet(self.path(name))
+            self._cache[name] = spread(df) if name in TEXT_TABLES else df
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
