@@ -13,7 +13,7 @@ Unicode rules, so the character classes are spelled out:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Character class bodies (without brackets) so they can be combined.
@@ -76,3 +76,18 @@ def remove_urls(c) -> Column:
 def remove_emails(c) -> Column:
     """Delete e-mail addresses (leftmost, longest, non-overlapping matches)."""
     return F.regexp_replace(_col(c), EMAIL_RE, "")
+
+
+def exploded(df: DataFrame, keep, items, out: str) -> DataFrame:
+    """One row per non-null element of the array ``items``, with the ``keep`` columns.
+
+    The array is exploded with one null appended, which is filtered out after
+    the explode. A bare ``explode`` over an array column computed in the same
+    stage lets the generated code evaluate the array's whole expression again
+    for every element (quadratic in the tokens of a text); exploding a
+    derived array evaluates it once per row.
+    """
+    cols = [keep] if isinstance(keep, str) else list(keep)
+    arr = _col(items)
+    padded = F.concat(arr, F.array(F.lit(None).cast("string")))
+    return df.select(*cols, F.explode(padded).alias(out)).where(F.col(out).isNotNull())

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailsieve.functions.text import exploded
 from mailsieve.session import bounded_rows
 
 MAX_CLASSES = 10_000
@@ -120,7 +121,7 @@ def document_term_counts(docs: DataFrame, id_cols, tokens_col: str = "tokens") -
     """
     ids = [id_cols] if isinstance(id_cols, str) else list(id_cols)
     return (
-        docs.select(*ids, F.explode(F.col(tokens_col)).alias("term"))
+        exploded(docs, ids, tokens_col, "term")
         .groupBy(*ids, "term")
         .agg(F.count("*").alias("tf"))
     )

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.functions.text import split_words
+from mailsieve.functions.text import exploded, split_words
 from mailsieve.session import bounded_rows
 
 
@@ -158,7 +158,7 @@ def detect_language_by_join(documents: DataFrame, stop_table: DataFrame, text_co
     equi-join, and counted per (document, list); each document's best list
     is picked by a second aggregation. Same output as ``detect_language``.
     """
-    tokens = documents.select("doc_id", F.explode(split_words(F.lower(F.coalesce(F.col(text_col), F.lit(""))))).alias("word"))
+    tokens = exploded(documents, "doc_id", split_words(F.lower(F.coalesce(F.col(text_col), F.lit("")))), "word")
     hits = (
         tokens.join(stop_table.select("list_name", "word").distinct(), "word")
         .groupBy("doc_id", "list_name").agg(F.count("*").alias("hits"))

@@ -19,6 +19,7 @@ from mailsieve.operators import classifiers as C
 from mailsieve.operators import evaluate, language
 from mailsieve.operators import tfidf as TF
 from mailsieve.operators.cleaners import svc_terms, with_svc_clean_text
+from mailsieve.functions.text import exploded
 from mailsieve.session import materialize, scratch_path
 from mailsieve.sources.tables import Tables
 
@@ -40,7 +41,7 @@ class Corpus:
     @classmethod
     def build(cls, cleaned: DataFrame, id_col: str = "doc_id") -> "Corpus":
         staged = materialize(cleaned.select(id_col, "label", svc_terms(F.col("clean_text")).alias("terms")), "corpus")
-        tf = staged.select(id_col, F.explode("terms").alias("term")).groupBy(id_col, "term").agg(F.count("*").alias("tf"))
+        tf = exploded(staged, id_col, "terms", "term").groupBy(id_col, "term").agg(F.count("*").alias("tf"))
         return cls(staged, materialize(tf, "corpus-tf"), id_col)
 
     def subset(self, ids: DataFrame) -> "Corpus":

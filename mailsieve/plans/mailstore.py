@@ -324,7 +324,7 @@ def approx_vocab_size(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     docs = training_documents(t.mail_files, t.stop_words)
-    sketches = docs.select("label", F.explode("tokens").alias("w")).groupBy("label").agg(
+    sketches = T.exploded(docs, "label", "tokens", "w").groupBy("label").agg(
         F.hll_sketch_agg("w", 14).alias("sk")
     )
     sketches = materialize(sketches)
