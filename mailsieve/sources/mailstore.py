@@ -35,8 +35,15 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def spark_path(root: str) -> str:
+    """A folder URI in the form Spark's file listing reports paths ('file:///x' -> 'file:/x')."""
+    if root.startswith("file:///"):
+        return "file:/" + root[len("file:///"):]
+    return root
+
+
 def _under(root: str) -> str:
-    return root.rstrip("/") + "/"
+    return spark_path(root).rstrip("/") + "/"
 
 
 def _rest(root: str) -> Column:
