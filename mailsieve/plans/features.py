@@ -205,15 +205,40 @@ def max_features_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- support-vector machines and forests
 
+def hinge_rows(f: Features, corpus: Corpus) -> DataFrame:
+    """y (+1 spam, -1 clean), idx, val: each document's TF-IDF vector as sparse arrays.
+
+    Documents without a vocabulary term are rows with empty arrays. A
+    document's terms are bounded by its length, so collecting them per
+    document is bounded work.
+    """
+    idx = f.vocab.select("term", (F.col("rank") - 1).alias("i"))
+    per_doc = (
+        f.vectors(corpus).join(idx, "term")
+        .groupBy(corpus.id_col)
+        .agg(F.collect_list(F.struct("i", "weight")).alias("p"))
+    )
+    empty_i, empty_v = F.array().cast("array<int>"), F.array().cast("array<double>")
+    return corpus.docs.select(corpus.id_col, "label").join(per_doc, corpus.id_col, "left").select(
+        (2 * F.col("label") - 1).cast("double").alias("y"),
+        F.coalesce(F.transform("p", lambda x: x["i"]), empty_i).alias("idx"),
+        F.coalesce(F.transform("p", lambda x: x["weight"]), empty_v).alias("val"),
+    )
+
+
 def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     """Hinge-loss linear SVM (C = 1) on the labelled TF-IDF vectors: weight per term, bias as term null."""
+    from mailsieve.operators.hinge import fit_hinge
+
     c = labelled_corpus(Tables(spark, folder))
     f = Features.fit(c)
-    model = C.fit_linear(f.ml(c).cache(), 1.0)
-    vec = TF.Vectorizer.from_tables(f.vocab, f.idf)
-    coef = model.coefficients.toArray().tolist()
-    rows = [(t, float(w)) for t, w in zip(vec.terms, coef)] + [(None, float(model.intercept))]
-    return spark.createDataFrame(rows, "term string, weight double")
+    rows = materialize(hinge_rows(f, c), "hinge-rows").cache()
+    terms = TF.Vectorizer.from_tables(f.vocab, f.idf).terms
+    fit = fit_hinge(rows, len(terms), 1.0)
+    rows.unpersist()
+    log.info("linear SVM objective %.9f", fit.objective)
+    out = [(t, float(w)) for t, w in zip(terms, fit.weights.tolist())] + [(None, fit.bias)]
+    return spark.createDataFrame(out, "term string, weight double")
 
 
 def _split_corpus(c: Corpus) -> tuple:
