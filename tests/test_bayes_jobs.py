@@ -127,7 +127,7 @@ def test_resume_on_own_output_gives_nothing(spark, small):
     model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
     first = MS.resume_scoring(t.mail_files, model, t.verdict_lines)
     appended = first.select(F.lit("verdicts_nb_resumed").alias("output_name"),
-                            F.monotonically_increasing_id().alias("line_no"), "line")
+                            F.xxhash64("path").alias("line_no"), "line")
     again = MS.resume_scoring(t.mail_files, model, t.verdict_lines.unionByName(appended))
     assert first.count() > 0
     assert again.count() == 0

@@ -67,7 +67,7 @@ def test_inbox_scoring_matches_stream_scorer(spark, small):
     model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
     batch = {r["path"]: r["verdict"] for r in MS.score_inbox(t.mail_files, model).collect()}
     inbox = t.mail_files.where(F.col("path").isin(list(batch)[:50]))
-    rows = inbox.select(F.monotonically_increasing_id().alias("delivery_id"), "path",
+    rows = inbox.select(F.xxhash64("path").alias("delivery_id"), "path",
                         F.col("modification_time").alias("arrived_at"), "modification_time", "content")
     streamed = {r["path"]: r["verdict"] for r in I.nb_batch_scorer(model)(rows).collect()}
     assert all(batch[p] == v for p, v in streamed.items())
