@@ -232,10 +232,9 @@ def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
     c = labelled_corpus(Tables(spark, folder))
     f = Features.fit(c)
-    rows = materialize(hinge_rows(f, c), "hinge-rows").cache()
+    rows = materialize(hinge_rows(f, c), "hinge-rows")
     terms = TF.Vectorizer.from_tables(f.vocab, f.idf).terms
     fit = fit_hinge(rows, len(terms), 1.0)
-    rows.unpersist()
     log.info("linear SVM objective %.9f", fit.objective)
     out = [(t, float(w)) for t, w in zip(terms, fit.weights.tolist())] + [(None, fit.bias)]
     return spark.createDataFrame(out, "term string, weight double")
