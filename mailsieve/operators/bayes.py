@@ -127,31 +127,74 @@ def document_term_counts(docs: DataFrame, id_cols, tokens_col: str = "tokens") -
     )
 
 
-def score(docs: DataFrame, model: NaiveBayesModel, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
-    """id, label, score = log_prior + sum over token occurrences of log_prob.
+WIDE_MAX_CLASSES = 64
 
-    Tokens outside the model's vocabulary add nothing; a document with no
-    known token scores its prior.
-    """
-    rows = model.class_rows()
-    prior = F.create_map(*[x for r in rows for x in (F.lit(r["label"]), F.lit(float(r["log_prior"])))])
-    labels = F.array(*[F.lit(r["label"]) for r in sorted(rows, key=lambda r: r["label"])])
+
+def _contributions(docs: DataFrame, model: NaiveBayesModel, id_col: str, tokens_col: str) -> DataFrame:
+    """id, label, part: one zero row per document (label null) and tf * log_prob per known term."""
     tf = document_term_counts(docs, id_col, tokens_col)
-    contributions = tf.join(model.words.withColumnRenamed("word", "term"), "term").select(
+    known = tf.join(model.words.withColumnRenamed("word", "term"), "term").select(
         id_col, "label", (F.col("tf") * F.col("log_prob")).alias("part")
     )
+    base = docs.select(id_col, F.lit(None).cast("string").alias("label"), F.lit(0.0).alias("part"))
+    return base.unionByName(known)
+
+
+def class_scores(docs: DataFrame, model: NaiveBayesModel, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+    """id, scores = array<struct<label, score>> in label order, one row per document.
+
+    score = log_prior + sum over token occurrences of log_prob; tokens
+    outside the vocabulary add nothing, a document with no known token scores
+    its prior. With a bounded class list the per-class sums are conditional
+    sums of one aggregation keyed by the document alone: one shuffle, with
+    partial aggregation before it, and the arg-max needs no second one.
+    """
+    rows = sorted(model.class_rows(), key=lambda r: r["label"])
+    parts = _contributions(docs, model, id_col, tokens_col)
+    if len(rows) <= WIDE_MAX_CLASSES:
+        sums = parts.groupBy(id_col).agg(*[
+            F.sum(F.when(F.col("label") == r["label"], F.col("part")).otherwise(F.lit(0.0))).alias(f"_s{i}")
+            for i, r in enumerate(rows)
+        ])
+        scores = F.array(*[
+            F.struct(F.lit(r["label"]).alias("label"), (F.lit(float(r["log_prior"])) + F.col(f"_s{i}")).alias("score"))
+            for i, r in enumerate(rows)
+        ])
+        return sums.select(id_col, scores.alias("scores"))
+    prior = F.create_map(*[x for r in rows for x in (F.lit(r["label"]), F.lit(float(r["log_prior"])))])
+    labels = F.array(*[F.lit(r["label"]) for r in rows])
     base = docs.select(id_col, F.explode(labels).alias("label"), F.lit(0.0).alias("part"))
-    return (
-        base.unionByName(contributions)
+    long = (
+        base.unionByName(parts.where(F.col("label").isNotNull()))
         .groupBy(id_col, "label")
         .agg(F.sum("part").alias("sum_lp"))
-        .select(id_col, "label", (F.element_at(prior, F.col("label")) + F.col("sum_lp")).alias("score"))
+        .select(id_col, F.struct("label", (F.element_at(prior, F.col("label")) + F.col("sum_lp")).alias("score")).alias("s"))
     )
+    # Many classes: one row per (document, class) first; a document's list
+    # then holds one entry per class, a bounded number.
+    return long.groupBy(id_col).agg(F.array_sort(F.collect_list("s")).alias("scores"))
+
+
+def score(docs: DataFrame, model: NaiveBayesModel, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+    """id, label, score for every document and class (see ``class_scores``)."""
+    wide = class_scores(docs, model, id_col, tokens_col)
+    return wide.select(id_col, F.inline("scores"))
+
+
+def best_class(scores: Column) -> Column:
+    """The label with the highest score rounded to 6 decimals; ties go to the label first in code-point order."""
+    keyed = F.transform(scores, lambda s: F.struct((-F.round(s["score"], 6)).alias("neg"), s["label"].alias("label")))
+    return F.array_min(keyed)["label"]
+
+
+def classify(docs: DataFrame, model: NaiveBayesModel, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+    """id, predicted for every document."""
+    wide = class_scores(docs, model, id_col, tokens_col)
+    return wide.select(id_col, best_class(F.col("scores")).alias("predicted"))
 
 
 def predict(scores: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """id, predicted: the label with the highest score rounded to 6 decimals;
-    ties go to the label first in code-point order."""
+    """id, predicted from long scores (id, label, score); same rule as ``best_class``."""
     best = F.min(F.struct((-F.round("score", 6)).alias("neg"), F.col("label").alias("label")))
     return scores.groupBy(id_col).agg(best.alias("b")).select(id_col, F.col("b.label").alias("predicted"))
 

@@ -239,10 +239,14 @@ def nb_word_probs(spark: SparkSession, folder: str) -> DataFrame:
     return trained_model(Tables(spark, folder)).words
 
 
-def _scores(t: Tables) -> DataFrame:
+def _class_scores(t: Tables) -> DataFrame:
     model = trained_model(t)
     docs = t.documents.select("doc_id", nb_score_tokens("text").alias("tokens"))
-    return bayes.score(docs, model)
+    return bayes.class_scores(docs, model)
+
+
+def _scores(t: Tables) -> DataFrame:
+    return _class_scores(t).select("doc_id", F.inline("scores"))
 
 
 def nb_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +255,7 @@ def nb_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predictions(t: Tables) -> DataFrame:
-    p = bayes.predict(_scores(t))
+    p = _class_scores(t).select("doc_id", bayes.best_class(F.col("scores")).alias("predicted"))
     v = bayes.verdict(F.col("predicted"))
     return p.select("doc_id", "predicted", v.alias("verdict"),
                     F.concat(F.col("doc_id").cast("string"), F.lit("|"), v).alias("line"))

@@ -238,8 +238,10 @@ def inbox_documents(files: DataFrame, store: MailStore = STORE) -> DataFrame:
 
 def score_inbox(files: DataFrame, model: bayes.NaiveBayesModel, store: MailStore = STORE) -> DataFrame:
     """path, folder, file_name, label, verdict, line for each scored inbox file."""
-    docs = inbox_documents(files, store)
-    pred = bayes.predict(bayes.score(docs.select("path", "tokens"), model, id_col="path"), id_col="path")
+    # Written once: the content column is read and decoded in one pass, not
+    # once per branch of the scoring plan.
+    docs = materialize(inbox_documents(files, store), "inbox-tokens")
+    pred = bayes.classify(docs.select("path", "tokens"), model, id_col="path")
     v = bayes.verdict(F.col("predicted"))
     return docs.select("path", "folder", "file_name").join(pred, "path").select(
         "path", "folder", "file_name", F.col("predicted").alias("label"), v.alias("verdict"),
