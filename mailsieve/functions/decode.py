@@ -86,9 +86,19 @@ def decode_mail_text(content) -> Column:
     return F.struct(encoding.alias("encoding"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def decode_utf8_lossy(content) -> Column:
-    """UTF-8 text with every byte outside a valid sequence dropped; a mark stays as U+FEFF."""
-    return F.coalesce(_utf8_dropping_invalid(_col(content)), F.lit(""))
+def decode_utf8_lossy(content, errors: str = "ignore") -> Column:
+    """UTF-8 text of raw bytes; a byte-order mark stays as U+FEFF.
+
+    ``errors='ignore'`` drops every byte outside a valid sequence (the
+    support-vector scorer's reading); ``errors='replace'`` puts U+FFFD in place
+    of each invalid stretch instead (the naive Bayes scorer's second attempt).
+    """
+    b = _col(content)
+    if errors == "replace":
+        return F.coalesce(F.make_valid_utf8(b.cast("string")), F.lit(""))
+    if errors != "ignore":
+        raise ValueError(f"errors must be 'ignore' or 'replace', not {errors!r}")
+    return F.coalesce(_utf8_dropping_invalid(b), F.lit(""))
 
 
 def subject_body(text) -> Column:

@@ -96,6 +96,6 @@ def with_text(files: DataFrame, text_col: str = "text", encoding_col: str | None
     return d.drop("_decoded")
 
 
-def with_lossy_text(files: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add the content read as UTF-8 with invalid bytes dropped."""
-    return files.withColumn(text_col, decode_utf8_lossy("content"))
+def with_lossy_text(files: DataFrame, text_col: str = "text", errors: str = "ignore") -> DataFrame:
+    """Add the content read as UTF-8, invalid bytes dropped (or replaced, ``errors='replace'``)."""
+    return files.withColumn(text_col, decode_utf8_lossy("content", errors))

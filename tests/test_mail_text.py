@@ -39,6 +39,16 @@ def test_decode_utf8_lossy(spark, folder):
         assert got[path] == (bytes(content).decode("utf-8", errors="ignore"),), path
 
 
+def test_replace_mode(spark, folder):
+    from mailsieve.sources import mailstore as M
+    from mailsieve.sources.tables import Tables
+
+    files = Tables(spark, folder).mail_files.select("path", "content")
+    got = {r["path"]: r["text"] for r in M.with_lossy_text(files, errors="replace").select("path", "text").collect()}
+    for path, content in _files(folder).itertuples(index=False, name=None):
+        assert got[path] == bytes(content).decode("utf-8", errors="replace"), path
+
+
 def test_per_file_text_queries(spark, folder):
     texts = {p: rules.decode(bytes(c))[1] for p, c in _files(folder).itertuples(index=False, name=None)}
     sb = _by_path(MS.subject_body(spark, folder))
