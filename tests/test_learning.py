@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-import svm_reference as ref
+import svm_exact as ref
 from mailsieve.operators import classifiers as C
 from mailsieve.plans import features as FE
 from mailsieve.sources.tables import Tables
