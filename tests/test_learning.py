@@ -115,3 +115,29 @@ def test_forest_learns_and_is_repeatable(separable):
     again = C.forest(20, 5, 1).fit(train).transform(test).select("id", "prediction").orderBy("id").collect()
     assert first == again
     assert _acc(C.forest(20, 5, 1).fit(train).transform(test)) >= 0.95
+
+
+def test_svm_grid_close_to_exact_solver(spark, small):
+    X, y, ids, _ = _matrix(spark, small)
+    fold = np.zeros(len(ids), dtype=int)
+    for label in (1.0, -1.0):
+        members = [i for i in range(len(ids)) if y[i] == label]
+        for k, i in enumerate(sorted(members, key=lambda i: ids[i])):
+            fold[i] = k % 3
+    got = {(r["c"], r["kernel"], r["gamma"]): r["mean_accuracy"] for r in FE.grid_search_svm(spark, small).collect()}
+    assert len(got) == 9
+
+    def accuracy(c, kernel, gname, h):
+        tr, te = fold != h, fold == h
+        if kernel == "linear":
+            k = lambda A, B: A @ B.T
+        else:
+            gamma = 1.0 / (X.shape[1] * X[tr].var()) if gname == "scale" else 1.0 / X.shape[1]
+            k = lambda A, B: np.exp(-gamma * ((A * A).sum(1)[:, None] + (B * B).sum(1)[None, :] - 2 * A @ B.T))
+        a, b = ref.smo(k(X[tr], X[tr]), y[tr], C=c)
+        pred = np.where((a * y[tr]) @ k(X[tr], X[te]) + b > 0, 1.0, -1.0)
+        return float((pred == y[te]).mean())
+
+    for (c, kernel, gname), acc in got.items():
+        exact = sum(accuracy(c, kernel, gname, h) for h in range(3)) / 3
+        assert abs(acc - exact) <= 0.02, (c, kernel, gname, acc, exact)
