@@ -141,3 +141,20 @@ def test_svm_grid_close_to_exact_solver(spark, small):
     for (c, kernel, gname), acc in got.items():
         exact = sum(accuracy(c, kernel, gname, h) for h in range(3)) / 3
         assert abs(acc - exact) <= 0.02, (c, kernel, gname, acc, exact)
+
+
+def test_trigram_language_model_is_learned(spark, small):
+    from mailsieve.plans import detectors
+
+    docs = Tables(spark, small).documents.select("doc_id", "lang")
+    test = detectors.detect_language_ngram(spark, small).join(docs, "doc_id").where("in_test")
+    r = test.agg(F.sum((F.col("lang_pred") == F.col("lang")).cast("int")).alias("right"), F.count("*").alias("n")).first()
+    assert r["n"] > 0 and r["right"] >= 0.95 * r["n"]
+
+
+def test_forest_reaches_the_majority_rate(spark, small):
+    rows = FE.random_forest(spark, small).collect()
+    spam = sum(r["label"] for r in rows)
+    right = sum(r["label"] == r["prediction"] for r in rows)
+    assert right >= max(spam, len(rows) - spam)
+    assert all(0.0 <= r["p_spam"] <= 1.0 for r in rows)
