@@ -258,7 +258,7 @@ def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
     f = Features.fit(train)
     gamma = gamma_scale(f, train)
     n_in = f.vocab.count()
-    model = C.RbfSvm.fit(f.ml(train), n_in, gamma, 1.0)
+    model = C.RbfSvm.fit(f.ml(train), n_in, gamma, 1.0, exact=True)
     out = model.transform(f.ml(test))
     return out.select("doc_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"))
 
