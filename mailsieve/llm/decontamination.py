@@ -170,7 +170,9 @@ def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", window:
     Clean documents, null texts among them, come back unchanged; so do all
     columns but the text.
     """
-    scanned = docs.withColumn("_found", find_items(F.col(text), items, window=window))
-    hit = hit_words(F.col("_found"))
-    cleaned = F.when(hit > 0, cut_spans(F.col(text), F.col("_found.spans"))).otherwise(F.col(text))
-    return scanned.filter(hit <= max_share * F.col("_found.n_words")).withColumn(text, cleaned).drop("_found")
+    # Nested, so that no column of the documents can clash with the one added here.
+    scanned = docs.select(F.struct(*docs.columns).alias("doc"), find_items(F.col(text), items, window=window).alias("found"))
+    own, hit = F.col("doc")[text], hit_words(F.col("found"))
+    cleaned = F.when(hit > 0, cut_spans(own, F.col("found.spans"))).otherwise(own)
+    few = scanned.filter(hit <= max_share * F.col("found.n_words"))
+    return few.select(F.col("doc").withField(text, cleaned).alias("doc")).select("doc.*")

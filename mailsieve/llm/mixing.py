@@ -178,12 +178,11 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, sources: Column, patterns: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Adds ``copies``: how often the planned mix takes each document (0: not at all). No row is shuffled."""
-    plan = F.broadcast(patterns.select(*[F.col(c).alias(f"_{c}") for c in ("pattern", "whole", "cut", "last")]))
-    place = seeded_order(F.col(key), seed)
-    more = F.when((place <= F.col("_cut")) | (place == F.col("_last")), 1).otherwise(0)
-    return (
-        docs.withColumn("_of", pattern_of(sources))
-        .join(plan, F.col("_of").eqNullSafe(F.col("_pattern")), "left")
-        .withColumn("copies", F.coalesce(F.col("_whole"), F.lit(0)) + more)
-        .drop("_of", "_pattern", "_whole", "_cut", "_last")
+    plan = F.broadcast(patterns.withColumnRenamed("pattern", "planned"))  # at most MAX_PATTERNS rows
+    more = F.when((F.col("place") <= F.col("cut")) | (F.col("place") == F.col("last")), 1).otherwise(0)
+    # Nested, so that no column of the documents can clash with those of the plan.
+    nested = docs.select(F.struct(*docs.columns).alias("doc"), pattern_of(sources).alias("own"), seeded_order(F.col(key), seed).alias("place"))
+    return nested.join(plan, F.col("own").eqNullSafe(F.col("planned")), "left").select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"],
+        (F.coalesce("whole", F.lit(0)) + more).alias("copies"),
     )

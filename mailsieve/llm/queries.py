@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import decontamination, mixing, sharding, simhash, warc
+from mailsieve.llm import decontamination, kneser_ney, language_id, mixing, personal_data, sharding, simhash, top_k, warc
 from mailsieve.session import materialize
 
 SHARDS = 8
@@ -76,3 +76,45 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(table(spark, folder, "documents"), shingle=4, radius=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def held_out(parts: int) -> Column:
+    """True for the documents of one in ``parts`` folds, by checksum of their id, that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model trained on the documents outside one fold of four."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out(4).alias("held_out"))
+    model = language_id.train(docs.filter("not held_out"))
+    found = docs.select("doc_id", "held_out", language_id.identify(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector, over all vectors."""
+    vectors = table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), top_k.quantised(F.col("embedding")).alias("vector")
+    )
+    return top_k.top_k(vectors, F.col("id") % 20 == 0, k=20)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data: by fixed patterns alone, and with what contexts add to them."""
+    found = personal_data.find_identifiers(table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id",
+        *[count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)],
+        F.sha2(personal_data.written(F.col("fixed")), 256).alias("base_sha256"),
+        personal_data.written(F.concat("fixed", "added")).alias("spans"),
+        F.size("added").cast("bigint").alias("n_added"),
+    )
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document, by a bigram model of the documents outside one fold of seven."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out(7).alias("held_out"))
+    model = kneser_ney.train(F.col("text"), docs.filter("not held_out"))
+    found = docs.select("doc_id", "held_out", kneser_ney.score(spark, F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", "found.*", F.lit(model.tokens).cast("bigint").alias("train_tokens"))
