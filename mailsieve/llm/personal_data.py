@@ -24,8 +24,8 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-#: A run of non-blanks with a digit or an at sign: what an identifier without a fixed pattern may look like.
-TOKEN = r"(?<![^ \t-\r])[^ \t-\r0-9@]*+[0-9@][^ \t-\r]*+"
+#: A run of non-blanks with six digits or an at sign: what an identifier without a fixed pattern may look like.
+TOKEN = r"(?<![^ \t-\r])(?=[^ \t-\r@]*+@|(?:[^ \t-\r0-9]*+[0-9]){6})[^ \t-\r]++"
 CONTEXT_CHARS = 60
 NO_MATCHES = "cast(array() as array<struct<start:int,end:int,match:string>>)"
 

@@ -21,8 +21,10 @@ from mailsieve.llm.components import connected_components
 from mailsieve.session import materialize
 
 SEED = 42
-BLOCK = 4096  # fingerprints whose variants are made together
-BUCKET_VARIANTS = 8_000_000  # variants compared together in one task, on average
+BLOCK = 2048  # fingerprints whose variants are made together
+TASK_FINGERPRINTS = 8192  # fingerprints whose variants one task makes
+BUCKET_VARIANTS = 16_000_000  # variants that one task gets, on average
+SLICE_VARIANTS = 4_000_000  # of these, variants compared at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, an odd multiplier that spreads all bits
 _SLICE = 1 << 16
 
@@ -105,15 +107,21 @@ def _emit(masks: np.ndarray, buckets: int):
 def _meet(masks: np.ndarray, radius: int):
     """Links between the fingerprints that share a variant in one bucket."""
 
-    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
+    def grid(pdf: pd.DataFrame, part: int, parts: int):
+        """Owners and variants of one slice of the bucket."""
         owners, variants = [], []
         for block, packed in zip(pdf["block"], pdf["places"]):
             row, mask = np.divmod(_unpack(packed), len(masks))
-            own = np.frombuffer(block, np.uint64)[row]
-            owners.append(own)
-            variants.append(own ^ masks[mask])
-        owner, variant = np.concatenate(owners), np.concatenate(variants)
-        del owners, variants
+            owner = np.frombuffer(block, np.uint64)[row]
+            variant = owner ^ masks[mask]
+            if parts > 1:
+                own = ((variant * _MIX) >> np.uint64(16)) % np.uint64(parts) == part
+                owner, variant = owner[own], variant[own]
+            owners.append(owner)
+            variants.append(variant)
+        return np.concatenate(owners), np.concatenate(variants)
+
+    def links(owner: np.ndarray, variant: np.ndarray) -> pd.DataFrame:
         ordered = np.sort(variant)
         shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         del ordered
@@ -128,8 +136,11 @@ def _meet(masks: np.ndarray, radius: int):
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         hub = np.repeat(owner[first], np.diff(np.r_[first, len(owner)]))
         near = (hub != owner) & (np.bitwise_count(hub ^ owner) <= radius)
-        links = pd.DataFrame({"a": owner[near].view(np.int64), "b": hub[near].view(np.int64)})
-        return links.drop_duplicates()
+        return pd.DataFrame({"a": owner[near].view(np.int64), "b": hub[near].view(np.int64)}).drop_duplicates()
+
+    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
+        parts = -(-sum(len(p) // 4 for p in pdf["places"]) // SLICE_VARIANTS)
+        return pd.concat([links(*grid(pdf, i, parts)) for i in range(parts)]).drop_duplicates()
 
     return meet
 
@@ -140,8 +151,9 @@ def link_fingerprints(distinct: DataFrame, radius: int = 4) -> DataFrame:
     ``distinct`` is a stored table with each fingerprint once in ``bits``.
     """
     masks = flips((radius + 1) // 2)
-    buckets = max(1, -(-distinct.count() * len(masks) // BUCKET_VARIANTS))
-    spread = distinct.select("bits").repartition("bits")
+    count = distinct.count()
+    buckets = max(1, -(-count * len(masks) // BUCKET_VARIANTS))
+    spread = distinct.select("bits").repartition(max(1, -(-count // TASK_FINGERPRINTS)), "bits")
     emitted = spread.mapInPandas(_emit(masks, buckets), "bucket int, block binary, places binary")
     return emitted.groupBy("bucket").applyInPandas(_meet(masks, radius), "a bigint, b bigint")
 

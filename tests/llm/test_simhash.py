@@ -51,8 +51,9 @@ def test_groups_equal_all_pairs(spark, run):
 def test_links_are_found_at_every_distance(spark, monkeypatch):
     """Chains of fingerprints 1 to 6 bits apart, over one bucket and over many."""
     rng = random.Random(9)
-    for buckets in (8_000_000, 50_000):
-        monkeypatch.setattr(simhash, "BUCKET_VARIANTS", buckets)
+    for bucket, part in ((16_000_000, 4_000_000), (50_000, 9_000)):
+        monkeypatch.setattr(simhash, "BUCKET_VARIANTS", bucket)
+        monkeypatch.setattr(simhash, "SLICE_VARIANTS", part)
         prints, pairs = [], []
         for distance in list(range(1, 7)) * 6:
             a = rng.getrandbits(64)
