@@ -21,10 +21,10 @@ from mailsieve.llm.components import connected_components
 from mailsieve.session import materialize
 
 SEED = 42
-BLOCK = 2048  # fingerprints whose variants are made together
+BLOCK = 1024  # fingerprints whose variants are made together
 TASK_FINGERPRINTS = 8192  # fingerprints whose variants one task makes
 BUCKET_VARIANTS = 16_000_000  # variants that one task gets, on average
-SLICE_VARIANTS = 4_000_000  # of these, variants compared at a time
+SLICE_VARIANTS = 2_000_000  # of these, variants compared at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, an odd multiplier that spreads all bits
 _SLICE = 1 << 16
 
@@ -69,13 +69,15 @@ def flips(distance: int) -> np.ndarray:
 
 
 def _pack(places: np.ndarray) -> bytes:
-    """Rising numbers as gaps, first all low bytes, then all next bytes: high bytes are mostly zero and compress away."""
-    gaps = np.diff(places, prepend=0).astype("<u4")
-    return gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Rising numbers as gaps of two or four bytes, all low bytes first: high bytes are mostly zero and compress away."""
+    gaps = np.diff(places, prepend=0)
+    width = 2 if gaps.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + gaps.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    gaps = np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4")
+    width = data[0]
+    gaps = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T.copy().view(f"<u{width}")
     return np.cumsum(gaps.ravel(), dtype=np.int64)
 
 
@@ -92,11 +94,13 @@ def _emit(masks: np.ndarray, buckets: int):
             for i in range(0, len(all_bits), BLOCK):
                 own = all_bits[i : i + BLOCK]
                 variants = (own[:, None] ^ masks[None, :]).ravel()
-                bucket = ((variants * _MIX) >> np.uint64(40)) % np.uint64(buckets)
-                bucket = bucket.astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+                variants *= _MIX  # in place: these arrays are the largest that a task holds
+                variants >>= np.uint64(40)
+                variants %= np.uint64(buckets)
+                bucket = variants.astype(np.uint16 if buckets < 1 << 16 else np.uint32)
+                del variants
                 order = np.argsort(bucket, kind="stable")
                 ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-                del variants, bucket
                 rows = [(b, own.tobytes(), _pack(order[s:e])) for b, (s, e) in enumerate(zip(np.r_[0, ends[:-1]], ends)) if e > s]
                 for k in range(0, len(rows), 64):
                     yield pd.DataFrame(rows[k : k + 64], columns=["bucket", "block", "places"])
@@ -139,7 +143,7 @@ def _meet(masks: np.ndarray, radius: int):
         return pd.DataFrame({"a": owner[near].view(np.int64), "b": hub[near].view(np.int64)}).drop_duplicates()
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = -(-sum(len(p) // 4 for p in pdf["places"]) // SLICE_VARIANTS)
+        parts = -(-sum(len(p) // p[0] for p in pdf["places"]) // SLICE_VARIANTS)
         return pd.concat([links(*grid(pdf, i, parts)) for i in range(parts)]).drop_duplicates()
 
     return meet
