@@ -131,7 +131,7 @@ def _scanner(index):
             rows.append((n, [{"first": a, "last": b} for a, b in spans], sorted({i for i, _ in items if i is not None})))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
-    return scan
+    return scan.asNondeterministic()  # else a filter on the result would scan every text once more
 
 
 @F.pandas_udf(FOUND)

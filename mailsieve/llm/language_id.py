@@ -181,7 +181,7 @@ def identify(spark, text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # else a filter on the result would predict again
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:

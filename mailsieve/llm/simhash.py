@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from mailsieve.session import materialize
 SEED = 42
 BLOCK = 1024  # fingerprints whose variants are made together
 TASK_FINGERPRINTS = 8192  # fingerprints whose variants one task makes
-BUCKET_VARIANTS = 16_000_000  # variants that one task gets, on average
+BUCKET_VARIANTS = 8_000_000  # variants that one task gets, on average
 SLICE_VARIANTS = 2_000_000  # of these, variants compared at a time
 _MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, an odd multiplier that spreads all bits
 _SLICE = 1 << 16
@@ -144,7 +145,9 @@ def _meet(masks: np.ndarray, radius: int):
 
     def meet(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = -(-sum(len(p) // p[0] for p in pdf["places"]) // SLICE_VARIANTS)
-        return pd.concat([links(*grid(pdf, i, parts)) for i in range(parts)]).drop_duplicates()
+        found = pd.concat([links(*grid(pdf, i, parts)) for i in range(parts)]).drop_duplicates()
+        pa.default_memory_pool().release_unused()  # the bucket's buffers; workers live on and would keep them
+        return found
 
     return meet
 
