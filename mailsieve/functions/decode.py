@@ -33,9 +33,9 @@ UTF8_SEQUENCE_HEX = (
 _KEEP_UTF8 = f"({UTF8_SEQUENCE_HEX})|[0-9A-F]{{2}}"
 
 # UTF-16 code units: anything but a surrogate, or a high surrogate followed by a low one.
-_NON_SURROGATE_BE = "(?:[0-9A-C][0-9A-F]|[EF][0-9A-F])[0-9A-F]{2}"
+_NON_SURROGATE_BE = "(?:[0-9A-CEF][0-9A-F]|D[0-7])[0-9A-F]{2}"
 _PAIR_BE = "D[89AB][0-9A-F]{2}D[C-F][0-9A-F]{2}"
-_NON_SURROGATE_LE = "[0-9A-F]{2}(?:[0-9A-C][0-9A-F]|[EF][0-9A-F])"
+_NON_SURROGATE_LE = "[0-9A-F]{2}(?:[0-9A-CEF][0-9A-F]|D[0-7])"
 _PAIR_LE = "[0-9A-F]{2}D[89AB][0-9A-F]{2}D[C-F]"
 _KEEP_UTF16_BE = f"({_NON_SURROGATE_BE}|{_PAIR_BE})|[0-9A-F]{{4}}|[0-9A-F]{{2}}"
 _KEEP_UTF16_LE = f"({_NON_SURROGATE_LE}|{_PAIR_LE})|[0-9A-F]{{4}}|[0-9A-F]{{2}}"

@@ -30,7 +30,7 @@ MARKUP_RE = (
 )
 
 # One piece per character reference, or a run of other text.
-_PIECES_RE = r"&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};|&[a-zA-Z]+;|[^&]+|&"
+_PIECES_RE = r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[a-zA-Z]+;|[^&]+|&"
 
 # Named character references that are replaced; any other name stays as written.
 NAMED_ENTITIES = {
@@ -61,17 +61,18 @@ def has_angle_brackets(c) -> Column:
 
 
 def _code_point_char(n: Column) -> Column:
-    """The character of a code point; U+FFFD for 0, surrogates and out-of-range values."""
+    """The character of a code point; U+FFFD for 0, surrogates and out-of-range values (null: too long to be in range)."""
     valid = (n > 0) & (n <= 0x10FFFF) & ~((n >= 0xD800) & (n <= 0xDFFF))
     four_bytes = F.unhex(F.lpad(F.hex(n), 8, "0"))
-    return F.when(valid, F.decode(four_bytes, "UTF-32")).otherwise(F.lit("\ufffd"))
+    # U+FEFF alone would be taken for a byte-order mark and vanish.
+    return F.when(n == 0xFEFF, F.lit("\ufeff")).when(valid, F.decode(four_bytes, "UTF-32")).otherwise(F.lit("\ufffd"))
 
 
 def _replace_piece(p: Column) -> Column:
     expr = F.when(p.startswith("&#x") | p.startswith("&#X"),
-                  _code_point_char(F.conv(F.regexp_extract(p, r"^&#[xX]([0-9a-fA-F]+);$", 1), 16, 10).cast("bigint")))
+                  _code_point_char(F.conv(F.regexp_extract(p, r"^&#[xX]0*([0-9a-fA-F]{1,8});$", 1), 16, 10).try_cast("bigint")))
     expr = expr.when(p.startswith("&#"),
-                     _code_point_char(F.regexp_extract(p, r"^&#([0-9]+);$", 1).cast("bigint")))
+                     _code_point_char(F.regexp_extract(p, r"^&#0*([0-9]{1,8});$", 1).try_cast("bigint")))
     for name, value in NAMED_ENTITIES.items():
         expr = expr.when(p == F.lit(name), F.lit(value))
     return expr.otherwise(p)

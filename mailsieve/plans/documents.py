@@ -239,9 +239,9 @@ def nb_word_probs(spark: SparkSession, folder: str) -> DataFrame:
     return trained_model(Tables(spark, folder)).words
 
 
-def _class_scores(t: Tables) -> DataFrame:
+def _class_scores(t: Tables, documents: DataFrame | None = None) -> DataFrame:
     model = trained_model(t)
-    docs = t.documents.select("doc_id", nb_score_tokens("text").alias("tokens"))
+    docs = (t.documents if documents is None else documents).select("doc_id", nb_score_tokens("text").alias("tokens"))
     return bayes.class_scores(docs, model)
 
 
@@ -254,8 +254,8 @@ def nb_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(Tables(spark, folder))
 
 
-def _predictions(t: Tables) -> DataFrame:
-    p = _class_scores(t).select("doc_id", bayes.best_class(F.col("scores")).alias("predicted"))
+def _predictions(t: Tables, documents: DataFrame | None = None) -> DataFrame:
+    p = _class_scores(t, documents).select("doc_id", bayes.best_class(F.col("scores")).alias("predicted"))
     v = bayes.verdict(F.col("predicted"))
     return p.select("doc_id", "predicted", v.alias("verdict"),
                     F.concat(F.col("doc_id").cast("string"), F.lit("|"), v).alias("line"))
@@ -267,8 +267,11 @@ def nb_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _confusion(t: Tables) -> DataFrame:
-    truth = labelled_documents(t.documents, t.labels).select("doc_id", "label")
-    return evaluate.confusion(truth.join(_predictions(t), "doc_id"))
+    # Only labelled documents are cleaned and scored. Unlike in training, one without a quality counts as clean.
+    label = F.when(F.col("quality") == 0, F.lit("Spam")).otherwise(F.lit("Clean"))
+    truth = t.labels.select("doc_id", label.alias("label"))
+    labelled = t.documents.join(truth.select("doc_id"), "doc_id", "left_semi")
+    return evaluate.confusion(truth.join(_predictions(t, labelled), "doc_id"))
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -309,7 +312,7 @@ sc AS (SELECT d.doc_id, pr.label, pr.log_prior + coalesce(s.s, 0) AS score
          ON s.doc_id = d.doc_id AND s.label = pr.label),
 pd AS (SELECT doc_id, arg_min(label, (-round(score, 6), label)) AS predicted FROM sc GROUP BY doc_id),
 cm AS (SELECT CASE l.quality WHEN 0 THEN 'Spam' ELSE 'Clean' END AS label, pd.predicted, count(*) AS n
-       FROM labels l JOIN pd USING (doc_id) JOIN documents USING (doc_id) WHERE l.quality IN (0, 1) GROUP BY ALL)"""
+       FROM labels l JOIN pd USING (doc_id) JOIN documents USING (doc_id) GROUP BY ALL)"""
 
 VOCAB_SQL = f"WITH {_NB_TRAIN_CTES}\nSELECT word, CAST(n AS BIGINT) AS n FROM vb"
 WORD_COUNTS_SQL = f"WITH {_NB_TRAIN_CTES}\nSELECT label, word, n FROM wc"

@@ -79,14 +79,16 @@ def svc_cleaned(documents: DataFrame, labels: DataFrame | None, stop_words: Data
     d = documents.select("doc_id", "text")
     if labels is not None:
         label = F.when(F.col("quality") == 0, F.lit(1)).when(F.col("quality") == 1, F.lit(0))
-        d = d.join(labels.select("doc_id", label.alias("label")), "doc_id").where(F.col("label").isNotNull())
+        d = d.join(labels.select("doc_id", label.alias("label")), "doc_id")
     else:
         d = d.withColumn("label", F.lit(None).cast("int"))
     return with_svc_clean_text(d, language.StopLists.from_table(stop_words))
 
 
-def labelled_corpus(t: Tables) -> Corpus:
-    return Corpus.build(svc_cleaned(t.documents, t.labels, t.stop_words))
+def labelled_corpus(t: Tables, with_class: bool = True) -> Corpus:
+    """The documents of the labels table; with ``with_class`` only those whose quality is known, as fits need it."""
+    labels = t.labels.where(F.col("quality").isin(0, 1)) if with_class else t.labels
+    return Corpus.build(svc_cleaned(t.documents, labels, t.stop_words))
 
 
 # ---------------------------------------------------------------- TF-IDF tables
@@ -99,23 +101,23 @@ def tfidf_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_vocab(spark: SparkSession, folder: str) -> DataFrame:
     """The 5000 most frequent terms of the labelled documents."""
-    return TF.top_terms(labelled_corpus(Tables(spark, folder)).tf, TF.DEFAULT_MAX_FEATURES)
+    return TF.top_terms(labelled_corpus(Tables(spark, folder), with_class=False).tf, TF.DEFAULT_MAX_FEATURES)
 
 
 def tfidf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and smoothed idf of every vocabulary term."""
-    return Features.fit(labelled_corpus(Tables(spark, folder))).idf
+    return Features.fit(labelled_corpus(Tables(spark, folder), with_class=False)).idf
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unit-length TF-IDF weights of the labelled documents."""
-    c = labelled_corpus(Tables(spark, folder))
+    c = labelled_corpus(Tables(spark, folder), with_class=False)
     return Features.fit(c).vectors(c)
 
 
 def svm_gamma(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel widths 'scale' and 'auto' over the labelled TF-IDF matrix."""
-    c = labelled_corpus(Tables(spark, folder))
+    c = labelled_corpus(Tables(spark, folder), with_class=False)
     f = Features.fit(c)
     return TF.gamma_stats(f.vectors(c), c.n_docs(), f.vocab.select(F.count("*")).scalar())
 
@@ -240,8 +242,9 @@ def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, "term string, weight double")
 
 
-def _split_corpus(c: Corpus) -> tuple:
-    split = materialize(evaluate.train_test_split(c.docs.select("doc_id")), "split")
+def _split_corpus(c: Corpus, labels: DataFrame) -> tuple:
+    """Training and test documents, by the split of the whole labels table."""
+    split = materialize(evaluate.train_test_split(labels.select("doc_id")), "split")
     train = c.subset(split.where(~F.col("is_test")).select("doc_id"))
     test = c.subset(split.where(F.col("is_test")).select("doc_id"))
     return train, test
@@ -254,7 +257,8 @@ def gamma_scale(features: Features, corpus: Corpus) -> float:
 
 def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
     """RBF support-vector classifier (C = 1, gamma 'scale') fitted on train rows; test predictions."""
-    train, test = _split_corpus(labelled_corpus(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    train, test = _split_corpus(labelled_corpus(t), t.labels)
     f = Features.fit(train)
     gamma = gamma_scale(f, train)
     n_in = f.vocab.count()
@@ -267,7 +271,8 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest (100 trees, unlimited depth, seed 42) fitted on train rows; test predictions."""
     from pyspark.ml.functions import vector_to_array
 
-    train, test = _split_corpus(labelled_corpus(Tables(spark, folder)))
+    t = Tables(spark, folder)
+    train, test = _split_corpus(labelled_corpus(t), t.labels)
     f = Features.fit(train)
     model = C.forest(100, None, 1).fit(f.ml(train))
     out = model.transform(f.ml(test))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.operators import language
 from mailsieve.operators.cleaners import with_svc_clean_text
+from mailsieve.session import materialize
 from mailsieve.sources import mailstore as M
 from mailsieve.sources import models
 from mailsieve.sources.tables import Tables
@@ -59,6 +60,7 @@ def svc_batch_scorer(model, stop_words: DataFrame):
     def score(batch: DataFrame) -> DataFrame:
         d = M.with_lossy_text(batch.select("delivery_id", "path", "modification_time", "content"))
         d = with_svc_clean_text(d.select("delivery_id", "path", "modification_time", "text"), lists)
+        d = materialize(d.select("delivery_id", "path", "modification_time", "clean_text"), "clean-incoming")
         d = d.withColumn("terms", F.filter(F.split("clean_text", " "), lambda x: F.length(x) >= 2))
         scorable = d.where(F.col("clean_text") != "")
         pred = model.predict(scorable.select("delivery_id", "terms")).select("delivery_id", "prediction")
@@ -69,19 +71,25 @@ def svc_batch_scorer(model, stop_words: DataFrame):
     return score
 
 
-def stream_score_incoming_svc(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the drop folder through the TF-IDF support-vector model trained on the flat folders."""
+def stream_score_incoming_svc(spark: SparkSession, folder: str, model_dir: str | None = None,
+                              log_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Stream the drop folder through the TF-IDF support-vector model trained on the flat folders.
+
+    Given the same model, log and checkpoint folders again, a stopped stream
+    goes on where it was: a model that is there already is loaded, not trained.
+    """
     from mailsieve.plans import svc_jobs
-    from mailsieve.session import scratch_path
+    from mailsieve.session import path_exists, scratch_path
 
     t = Tables(spark, folder)
-    model_dir = scratch_path(spark, "svc-model")
-    model, _ = svc_jobs.fit_svc(svc_jobs.training_corpus(t.mail_files, t.stop_words))
-    model.save(spark, model_dir)
+    model_dir = model_dir or scratch_path(spark, "svc-model")
+    if not path_exists(spark, model_dir):
+        model, _ = svc_jobs.fit_svc(svc_jobs.training_corpus(t.mail_files, t.stop_words))
+        model.save(spark, model_dir)
     loaded = svc_jobs.SvcModel.load(spark, model_dir)
-    log_dir = scratch_path(spark, "incoming-svc-log")
+    log_dir = log_dir or scratch_path(spark, "incoming-svc-log")
     I.run_to_log(I.read_stream(spark, incoming_source(folder)), svc_batch_scorer(loaded, t.stop_words),
-                 log_dir, scratch_path(spark, "incoming-svc-checkpoint"))
+                 log_dir, checkpoint_dir or scratch_path(spark, "incoming-svc-checkpoint"))
     cur = I.current_from_log(spark, log_dir).where(F.col("verdict").isNotNull())
     return cur.select("path", "delivery_id", "verdict")
 

@@ -44,7 +44,7 @@ def unescape(s: str) -> str:
             return ENTITIES.get(body, m.group(0))
         return chr(n) if 0 < n <= 0x10FFFF and not 0xD800 <= n <= 0xDFFF else "�"
 
-    return re.sub(r"&#[0-9]{1,8};|&#[xX][0-9a-fA-F]{1,8};|&[a-zA-Z]+;", one, s)
+    return re.sub(r"&#[0-9]+;|&#[xX][0-9a-fA-F]+;|&[a-zA-Z]+;", one, s)
 
 
 def html_to_text(s: str) -> str:
