@@ -269,16 +269,13 @@ def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest (100 trees, unlimited depth, seed 42) fitted on train rows; test predictions."""
-    from pyspark.ml.functions import vector_to_array
-
     t = Tables(spark, folder)
     train, test = _split_corpus(labelled_corpus(t), t.labels)
     f = Features.fit(train)
     model = C.forest(100, None, 1).fit(f.ml(train))
-    out = model.transform(f.ml(test))
+    out = model.transform(C.vote_share(model, f.ml(test), output_col="p_spam"))
     return out.select(
-        "doc_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"),
-        vector_to_array("probability")[1].alias("p_spam"),
+        "doc_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"), "p_spam",
     )
 
 

@@ -157,4 +157,11 @@ def test_forest_reaches_the_majority_rate(spark, small):
     spam = sum(r["label"] for r in rows)
     right = sum(r["label"] == r["prediction"] for r in rows)
     assert right >= max(spam, len(rows) - spam)
-    assert all(0.0 <= r["p_spam"] <= 1.0 for r in rows)
+    assert all(0.0 <= r["p_spam"] <= 1.0 and abs(100 * r["p_spam"] - round(100 * r["p_spam"])) < 1e-9 for r in rows)
+
+
+def test_vote_share_counts_the_trees(separable):
+    train, test = separable
+    model = C.forest(7, 3, 1).fit(train)
+    rows = C.vote_share(model, test).select("features", "share").collect()
+    assert all(abs(r["share"] - sum(t.predict(r["features"]) for t in model.trees) / 7) < 1e-12 for r in rows)
