@@ -27,12 +27,9 @@ def stopword_table(stop_words: DataFrame) -> DataFrame:
     return words.join(sizes, "list_name").select("list_name", "word", "list_size")
 
 
-def _member_of(words: list, negate: bool = False):
-    """A one-argument predicate: the token's lower case is (not) one of ``words``."""
-    def test(t: Column) -> Column:
-        hit = F.lower(t).isin(words)
-        return ~hit if negate else hit
-    return test
+def _one_of(words: list):
+    """A one-argument predicate: the token is one of ``words``."""
+    return lambda t: t.isin(words)
 
 
 @dataclass(frozen=True)
@@ -56,14 +53,6 @@ class StopLists:
     def names(self) -> list:
         return sorted(self.lists)
 
-    def _word_to_lists(self) -> Column:
-        owners: dict = {}
-        for name in self.names:
-            for w in self.lists[name]:
-                owners.setdefault(w, []).append(name)
-        keys = sorted(owners)
-        return F.map_from_arrays(F.lit(keys), F.lit([owners[k] for k in keys]))
-
     def with_vote(self, df: DataFrame, text: Column, list_col: str = "list_name", hits_col: str = "hits") -> DataFrame:
         """Add the best-matching list and its hits for ``text``.
 
@@ -71,17 +60,15 @@ class StopLists:
         lower case is a word of the list (repeats count). The list is null and
         hits 0 when no list is hit or two lists share the best count.
 
-        The tokens are looked up once in a word -> lists map; hits per list
-        are then counted with ``array_remove``. Intermediate arrays are
-        separate columns so that no array is recomputed inside a lambda.
+        Each list's hits are counted with one hashed membership test per
+        token, whose cost does not depend on the length of the list. Tokens
+        and counts are separate columns so that neither is recomputed.
         """
         if not self.lists:
             return df.withColumn(list_col, F.lit(None).cast("string")).withColumn(hits_col, F.lit(0).cast("bigint"))
-        owners = self._word_to_lists()
-        none = F.array().cast("array<string>")
-        df = df.withColumn("_vote_hits", F.flatten(F.transform(
-            split_words(F.lower(text)), lambda x: F.coalesce(F.try_element_at(owners, x), none))))
-        counts = [F.size("_vote_hits") - F.size(F.array_remove("_vote_hits", F.lit(n))) for n in self.names]
+        every = sorted(set().union(*self.lists.values()))
+        df = df.withColumn("_vote_hits", F.filter(split_words(F.lower(text)), _one_of(every)))
+        counts = [F.size(F.filter("_vote_hits", _one_of(self.lists[n]))) for n in self.names]
         df = df.withColumn("_vote_counts", F.array(*counts))
         best = F.array_max("_vote_counts")
         n_best = F.size("_vote_counts") - F.size(F.array_remove("_vote_counts", best))
@@ -97,7 +84,7 @@ class StopLists:
         """Tokens whose lower case is not a word of the named list, in order."""
         expr = None
         for name in self.names:
-            kept = F.filter(tokens, _member_of(self.lists[name], negate=True))
+            kept = F.filter(tokens, lambda t: ~_one_of(self.lists[name])(F.lower(t)))
             expr = F.when(list_name == name, kept) if expr is None else expr.when(list_name == name, kept)
         return tokens if expr is None else expr.otherwise(tokens)
 
