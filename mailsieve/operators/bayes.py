@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.text import exploded
-from mailsieve.session import bounded_rows
+from mailsieve.session import bounded_rows, materialize
 
 MAX_CLASSES = 10_000
 
@@ -64,9 +64,12 @@ def vocabulary(stats: DataFrame) -> DataFrame:
 
 def priors(stats: DataFrame) -> DataFrame:
     """label, log_prior (unsmoothed), denom = n_tokens + |V|, n_docs, n_tokens."""
-    cs = class_stats(stats)
+    return _priors(class_stats(stats), word_counts(stats))
+
+
+def _priors(cs: DataFrame, counts: DataFrame) -> DataFrame:
     total_docs = cs.select(F.sum("n_docs")).scalar()
-    n_vocab = vocabulary(stats).select(F.count("*")).scalar()
+    n_vocab = counts.select(F.count_distinct("word")).scalar()
     return cs.select(
         "label",
         F.log(F.col("n_docs") / total_docs).alias("log_prior"),
@@ -97,13 +100,35 @@ def fit(stats: DataFrame) -> NaiveBayesModel:
     word table is built by generating one row per class for every vocabulary
     word from the (bounded) class list, not by a cross join.
     """
-    classes = priors(stats)
+    return _smoothed(class_stats(stats), word_counts(stats))
+
+
+def update(model: NaiveBayesModel, stats: DataFrame) -> NaiveBayesModel:
+    """The model after more documents, as if it had been trained on the old and the new ones together.
+
+    ``model.classes`` needs n_docs and n_tokens: with them the add-one
+    log-likelihoods give back the word counts they were made from. ``stats``
+    holds the new documents' ``training_statistics``. Both should be stored
+    tables, since they are read several times.
+    """
+    saved = model.words.where(F.col("word").isNotNull())
+    n_vocab = saved.select(F.count_distinct("word")).scalar()
+    totals = model.classes.select("label", "n_docs", "n_tokens")
+    count = F.round(F.exp("log_prob") * (F.col("n_tokens") + n_vocab) - 1).cast("bigint")
+    # A left join keeps the words of labels without a class row in the vocabulary, at count 0.
+    old = saved.join(totals, "label", "left").select("label", "word", F.coalesce(count, F.lit(0)).alias("n"))
+    counts = materialize(old.unionByName(word_counts(stats)).groupBy("label", "word").agg(F.sum("n").alias("n")), "counts")
+    classes = totals.unionByName(class_stats(stats)).groupBy("label").agg(
+        F.sum("n_docs").cast("bigint").alias("n_docs"), F.sum("n_tokens").cast("bigint").alias("n_tokens"))
+    return _smoothed(classes, counts)
+
+
+def _smoothed(class_totals: DataFrame, counts: DataFrame) -> NaiveBayesModel:
+    classes = _priors(class_totals, counts)
     rows = bounded_rows(classes.select("label", "denom"), MAX_CLASSES, "class table")
     denom = F.create_map(*[x for r in rows for x in (F.lit(r["label"]), F.lit(float(r["denom"])))]) if rows else None
     labels = F.array(*[F.lit(r["label"]) for r in sorted(rows, key=lambda r: r["label"])])
-    vocab = vocabulary(stats).select("word")
-    dense = vocab.select("word", F.explode(labels).alias("label"))
-    counts = word_counts(stats)
+    dense = counts.select("word").distinct().select("word", F.explode(labels).alias("label"))
     words = dense.join(counts, ["label", "word"], "left").select(
         "label",
         "word",

@@ -6,10 +6,11 @@ training folders (spam and clean), an inbox to score. Its files come as rows
 of a table shaped like Spark's ``binaryFile`` source (``mail_files``), so the
 same jobs run on a folder read with ``sources.mailstore.read_folder``.
 
-Jobs take DataFrames and output locations; the query functions of
-``(spark, folder)`` read the tables of a folder and write their side outputs
-(model tables, verdict lines, quarantine) under the session's checkpoint
-root.
+The functions of ``(spark, folder)`` read the tables of a folder. Jobs that
+save a model or verdict lines take the places as ``model_dir`` and
+``output_dir``; without them they write under the session's checkpoint root.
+Verdict lines are only ever added to an output, and a saved model is never
+replaced.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from mailsieve.functions import text as T
 from mailsieve.functions.decode import subject_body as split_subject
 from mailsieve.operators import bayes, language, verdicts
 from mailsieve.operators.cleaners import nb_score_tokens, with_nb_train_tokens
-from mailsieve.session import bounded_rows, materialize, scratch_path
+from mailsieve.session import bounded_rows, materialize, path_exists, scratch_path
 from mailsieve.sources import mailstore as M
 from mailsieve.sources import models
 from mailsieve.sources.tables import Tables
@@ -222,10 +223,10 @@ def train_nb(files: DataFrame, stop_words: DataFrame, model_dir: str, store: Mai
     return models.load_nb_model(files.sparkSession, model_dir)
 
 
-def nb_train_job(spark: SparkSession, folder: str) -> DataFrame:
+def nb_train_job(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Train on the labelled tree; returns the saved word table (label, word, log_prob)."""
     t = Tables(spark, folder)
-    model = train_nb(t.mail_files, t.stop_words, scratch_path(spark, "nb-model"))
+    model = train_nb(t.mail_files, t.stop_words, model_dir or scratch_path(spark, "nb-model"))
     return model.words.select("label", "word", "log_prob")
 
 
@@ -249,9 +250,25 @@ def score_inbox(files: DataFrame, model: bayes.NaiveBayesModel, store: MailStore
     )
 
 
-def write_lines(df: DataFrame, output_dir: str, mode: str = "append") -> None:
-    """Write verdict lines (UTF-8, one per line) as text files of ``output_dir``."""
-    df.select("line").write.mode(mode).text(output_dir)
+def write_lines(df: DataFrame, output_dir: str) -> None:
+    """Add verdict lines (UTF-8, one per line) as text files to ``output_dir``."""
+    df.select("line").write.mode("append").text(output_dir)
+
+
+def listed_names(verdict_lines: DataFrame, prefix: str, output_dir: str | None = None) -> DataFrame:
+    """file_name: names with a valid line in the outputs starting with ``prefix``, or in ``output_dir`` if it exists."""
+    spark = verdict_lines.sparkSession
+    parsed = verdicts.parse_lines(verdict_lines).where(F.col("output_name").startswith(prefix))
+    if output_dir and path_exists(spark, output_dir):
+        own = spark.read.text(output_dir).select(
+            F.lit(prefix).alias("output_name"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+        parsed = parsed.unionByName(verdicts.parse_lines(own))
+    return parsed.where("valid").select(F.col("name").alias("file_name")).distinct()
+
+
+def unlisted_files(files: DataFrame, done: DataFrame) -> DataFrame:
+    """Files whose base name is not among ``done`` (file_name)."""
+    return files.withColumn("file_name", M.file_name()).join(done, "file_name", "left_anti").drop("file_name")
 
 
 def _stage(df: DataFrame, name: str) -> DataFrame:
@@ -259,12 +276,12 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return materialize(df, name)
 
 
-def nb_score_job(spark: SparkSession, folder: str) -> DataFrame:
+def nb_score_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Score the inbox with the saved model tables and append verdict lines."""
     t = Tables(spark, folder)
     model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
     scored = _stage(score_inbox(t.mail_files, model), "nb-verdicts")
-    write_lines(scored, scratch_path(spark, "nb-verdict-lines"))
+    write_lines(scored, output_dir or scratch_path(spark, "nb-verdict-lines"))
     return scored.select("path", "file_name", "verdict", "line")
 
 
@@ -280,12 +297,13 @@ def spam_share_by_folder(spark: SparkSession, folder: str) -> DataFrame:
     return g.select("folder", "n_files", "n_inf", (F.col("n_inf") / F.col("n_files")).alias("share"))
 
 
-def nb_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+def nb_end_to_end(spark: SparkSession, folder: str, model_dir: str | None = None,
+                  output_dir: str | None = None) -> DataFrame:
     """Train on the labelled tree, score the inbox with that model, write both."""
     t = Tables(spark, folder)
-    model = train_nb(t.mail_files, t.stop_words, scratch_path(spark, "nb-model"))
+    model = train_nb(t.mail_files, t.stop_words, model_dir or scratch_path(spark, "nb-model"))
     scored = _stage(score_inbox(t.mail_files, model), "nb-verdicts")
-    write_lines(scored, scratch_path(spark, "nb-verdict-lines"))
+    write_lines(scored, output_dir or scratch_path(spark, "nb-verdict-lines"))
     return scored.select("path", "file_name", "label", "verdict")
 
 
@@ -377,28 +395,48 @@ SELECT name, nb_verdict, svc_verdict, nb_verdict = svc_verdict AS agree FROM nb
 
 
 def resume_scoring(files: DataFrame, model: bayes.NaiveBayesModel, verdict_lines: DataFrame,
-                   output_prefix: str = "verdicts_nb_", store: MailStore = STORE) -> DataFrame:
-    """Scored inbox files whose base name no earlier naive Bayes verdict line lists."""
-    done = verdicts.parse_lines(verdict_lines).where(
-        F.col("valid") & F.col("output_name").startswith(output_prefix)
-    ).select(F.col("name").alias("file_name")).distinct()
-    candidates = score_inbox(files, model, store)
-    return candidates.join(done, "file_name", "left_anti").select("path", "file_name", "verdict", "line")
+                   output_prefix: str = "verdicts_nb_", output_dir: str | None = None,
+                   store: MailStore = STORE) -> DataFrame:
+    """Verdicts of the inbox files whose base name no earlier naive Bayes verdict line lists."""
+    todo = unlisted_files(M.inbox(files.select("path", "content"), store.inbox).select("path", "content"),
+                          listed_names(verdict_lines, output_prefix, output_dir))
+    return score_inbox(todo, model, store).select("path", "file_name", "verdict", "line")
 
 
-def nb_score_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Score only inbox files the existing verdict output does not list; append their lines."""
+def nb_score_resume(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Score only inbox files that the verdict lines so far do not list; add their lines to the output."""
     t = Tables(spark, folder)
     model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
-    fresh = _stage(resume_scoring(t.mail_files, model, t.verdict_lines), "nb-resume")
-    write_lines(fresh, scratch_path(spark, "nb-verdict-lines"))
+    fresh = _stage(resume_scoring(t.mail_files, model, t.verdict_lines, output_dir=output_dir), "nb-resume")
+    write_lines(fresh, output_dir or scratch_path(spark, "nb-verdict-lines"))
     return fresh
 
 
-def verdict_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert fresh naive Bayes verdicts into the verdicts of earlier files."""
+def verdict_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """name, verdict: the latest verdict of each name in a table kept by ``verdict_merge``."""
+    last = F.max_by("verdict", "merge_no")
+    return spark.read.parquet(table_dir).groupBy("name").agg(last.alias("verdict"))
+
+
+def verdict_merge(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Upsert fresh naive Bayes verdicts into the verdicts of earlier files.
+
+    With ``table_dir`` the merged table is kept there from run to run: the
+    first merge starts from the verdict lines, later ones from the table. Each
+    adds only new and changed verdicts, so a repeated merge adds none;
+    ``verdict_table`` reads the current state.
+    """
     t = Tables(spark, folder)
     model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
-    old = verdicts.latest_per_name(verdicts.parse_lines(t.verdict_lines))
+    kept = table_dir is not None and path_exists(spark, table_dir)
+    old = verdict_table(spark, table_dir) if kept else verdicts.latest_per_name(verdicts.parse_lines(t.verdict_lines))
     merged = _stage(verdicts.merge(old, score_inbox(t.mail_files, model)), "verdict-table")
+    if table_dir is not None:
+        merge_no, rows = 0, merged
+        if kept:
+            merge_no = spark.read.parquet(table_dir).agg(F.max("merge_no")).first()[0] + 1
+            rows = merged.join(_stage(old, "verdicts-before").select(F.col("name").alias("file_name"), "verdict"),
+                               ["file_name", "verdict"], "left_anti")
+        rows.select(F.col("file_name").alias("name"), "verdict", F.lit(merge_no).cast("bigint").alias("merge_no")) \
+            .write.mode("append").parquet(table_dir)
     return merged

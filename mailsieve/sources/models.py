@@ -2,8 +2,7 @@
 
 The naive Bayes model is two Parquet tables in one folder:
 ``classes`` (label, log_prior, n_docs, n_tokens) and ``words`` (word, label,
-log_prob). The TF-IDF classifiers are one Spark ML ``PipelineModel`` folder
-holding vectorizer and classifier together.
+log_prob). A model is saved to a new folder; an existing one is never replaced.
 """
 
 from __future__ import annotations
@@ -20,8 +19,8 @@ class ModelMissing(FileNotFoundError):
 
 def save_nb_model(model: NaiveBayesModel, folder: str) -> None:
     folder = folder.rstrip("/")
-    model.classes.select("label", "log_prior", "n_docs", "n_tokens").write.mode("overwrite").parquet(f"{folder}/classes")
-    model.words.select("word", "label", "log_prob").write.mode("overwrite").parquet(f"{folder}/words")
+    model.classes.select("label", "log_prior", "n_docs", "n_tokens").write.parquet(f"{folder}/classes")
+    model.words.select("word", "label", "log_prob").write.parquet(f"{folder}/words")
 
 
 def _nonempty(spark: SparkSession, path: str, what: str) -> DataFrame:
@@ -44,14 +43,3 @@ def load_nb_model(spark: SparkSession, folder: str) -> NaiveBayesModel:
     folder = folder.rstrip("/")
     return load_nb_tables(spark, f"{folder}/classes", f"{folder}/words")
 
-
-def save_pipeline(model, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_pipeline(spark: SparkSession, path: str):
-    from pyspark.ml import PipelineModel
-
-    if not path_exists(spark, path):
-        raise ModelMissing(f"classifier and vectorizer not found at {path}")
-    return PipelineModel.load(path)

@@ -54,6 +54,13 @@ def stream_verdict_counts_daily(spark: SparkSession, folder: str) -> DataFrame:
     return I.daily_counts_nb(spark, incoming_source(folder), model)
 
 
+def stream_spam_share_by_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming share of spam per arrival day and drop-folder subfolder."""
+    t = Tables(spark, folder)
+    model = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
+    return I.folder_shares_nb(spark, incoming_source(folder), model)
+
+
 def svc_batch_scorer(model, stop_words: DataFrame):
     lists = language.StopLists.from_table(stop_words)
 
@@ -95,4 +102,5 @@ def stream_score_incoming_svc(spark: SparkSession, folder: str, model_dir: str |
 
 
 __all__ = ["incoming_current_files", "stream_score_incoming", "stream_verdict_counts_daily",
+           "stream_spam_share_by_folder",
            "stream_score_incoming_svc"]
