@@ -113,7 +113,11 @@ def filter_comparison_job(spark: SparkSession, folder: str, output_dir: str | No
     reviews = t.label_reviews.groupBy("path").agg(F.max("reviewed_label").alias("reviewed")).where("reviewed IS NOT NULL")
     judged = nb.join(svc, "path").join(reviews, "path").select(
         (F.col("reviewed") == "Spam").alias("spam"), (F.col("nb") == "inf").alias("nb"), (F.col("svc") == "inf").alias("svc"))
+    return compare_filters(judged)
 
+
+def compare_filters(judged: DataFrame) -> DataFrame:
+    """Two rows of measures from one row per file: truly ``spam``, flagged by ``nb``, flagged by ``svc`` (booleans)."""
     def counts(flag):
         return F.struct(F.count_if(flag).alias("n_flagged"), F.count_if(F.col(flag) & F.col("spam")).alias("n_hit"),
                         F.count_if(F.col(flag) == F.col("spam")).alias("n_right"))

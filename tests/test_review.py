@@ -149,3 +149,14 @@ def test_vote_with_a_long_stop_list(spark):
     docs = spark.createDataFrame([(1, "The the w1 x"), (2, "W7 w8 the"), (3, "w1"), (4, None)], "doc_id int, text string")
     got = {r["doc_id"]: (r["list_name"], r["hits"]) for r in D.language.detect_language(docs, lists).collect()}
     assert got == {1: ("short", 3), 2: ("long", 2), 3: (None, 0), 4: (None, 0)}
+
+
+def test_filter_measures(spark):
+    """Made-up judgements: naive Bayes is right on 3 of 4 files, the other filter on 2; then no files at all."""
+    rows = [(True, True, False), (True, True, False), (False, True, False), (False, False, False)]
+    judged = spark.createDataFrame(rows, "spam boolean, nb boolean, svc boolean")
+    nb, svc = (tuple(r) for r in R.compare_filters(judged).orderBy("filter").collect())
+    assert nb == ("naive_bayes", 4, 2, 3, 2, pytest.approx(2 / 3), 1.0, pytest.approx(0.8), 0.75, True)
+    assert svc == ("tfidf_svc", 4, 2, 0, 0, 0.0, 0.0, 0.0, 0.5, False)
+    empty = R.compare_filters(judged.where("false")).collect()
+    assert len(empty) == 2 and all(r["n_files"] == 0 and r["accuracy"] == 0.0 and not r["is_best"] for r in empty)
