@@ -1,19 +1,23 @@
 """Near-duplicate documents by SimHash fingerprints and meet-in-the-middle ball hashing.
 
 Two fingerprints that differ in at most ``radius`` bits have a common variant
-at no more than half that distance from each. So every distinct fingerprint
-emits all its variants within half the radius, variants are shuffled, and
-fingerprints that meet at one are linked once their distance is verified. No
-bucket holds unrelated fingerprints, and no candidate is left out.
+at no more than half that distance from each, rounded up. So every distinct
+fingerprint meets all others at its variants, and those that meet at one are
+linked once their distance is verified. No candidate is left out.
+
+Variants are shuffled by their leading bits. A fingerprint is sent once for
+each way to change its leading bits, and the receiving task makes the variants
+that share them, so what is shuffled grows with the square of the number of
+leading bits instead of the square of 64.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +26,8 @@ from mailsieve.llm.components import connected_components
 from mailsieve.session import materialize
 
 SEED = 42
-BLOCK = 1024  # fingerprints whose variants are made together
-TASK_FINGERPRINTS = 8192  # fingerprints whose variants one task makes
-BUCKET_VARIANTS = 8_000_000  # variants that one task gets, on average
-SLICE_VARIANTS = 2_000_000  # of these, variants compared at a time
-_MIX = np.uint64(0x9E3779B97F4A7C15)  # 2^64 over the golden ratio, an odd multiplier that spreads all bits
+BUCKET_VARIANTS = 1_000_000  # variants that share their leading bits, on average
+MORE_BITS = 6  # further leading bits by which a crowded bucket is split
 _SLICE = 1 << 16
 
 
@@ -54,79 +55,48 @@ def fingerprint(text: str | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4) -> DataFrame:
-    """``key`` and ``bits``, the fingerprint as a signed bigint, of every document."""
+    """``row``, which tells documents apart by key and text, and ``bits``, the fingerprint as a signed bigint, of every document."""
 
     @F.pandas_udf("bigint")
     def bits(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(key).alias(key), bits(F.col(text)).alias("bits"))
+    row = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.xxhash64(text).alias("copy"))
+    return docs.select(row.alias("row"), bits(F.col(text)).alias("bits"))
 
 
-def flips(distance: int) -> np.ndarray:
-    """All 64-bit masks with up to ``distance`` bits set."""
-    masks = [sum(1 << i for i in bits) for k in range(distance + 1) for bits in combinations(range(64), k)]
+@lru_cache
+def flips(distance: int, low: int = 0, high: int = 64) -> np.ndarray:
+    """All 64-bit masks with up to ``distance`` bits set, from bit ``low`` up to but not including ``high``; fewest bits first."""
+    masks = [sum(1 << i for i in bits) for k in range(distance + 1) for bits in combinations(range(low, high), k)]
     return np.array(masks, np.uint64)
 
 
-def _pack(places: np.ndarray) -> bytes:
-    """Rising numbers as gaps of two or four bytes, all low bytes first: high bytes are mostly zero and compress away."""
-    gaps = np.diff(places, prepend=0)
-    width = 2 if gaps.max(initial=0) < 1 << 16 else 4
-    return bytes([width]) + gaps.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+def _flipped(sent: DataFrame, half: int, done: int, lead: int) -> DataFrame:
+    """Each row of ``bits`` and ``variant`` once for every way to change the leading bits from ``done`` to ``lead`` too."""
+    masks = F.array(*map(F.lit, flips(half, 64 - lead, 64 - done).view(np.int64).tolist()))
+    changed = sent.select("bits", "variant", F.explode(masks).alias("mask")).select("bits", F.col("variant").bitwiseXOR(F.col("mask")).alias("variant"))
+    spent = F.bit_count(F.col("bits").bitwiseXOR(F.col("variant")))
+    # Java shifts by 64 do nothing; a single bucket is wanted.
+    bucket = F.shiftrightunsigned("variant", 64 - lead) if lead else F.lit(0).cast("bigint")
+    made = F.array(*[F.lit(len(flips(half - k, 0, 64 - lead))) for k in range(half + 1)])
+    return changed.filter(spent <= half).select("bits", "variant", bucket.alias("bucket"), made[spent].alias("made"))
 
 
-def _unpack(data: bytes) -> np.ndarray:
-    width = data[0]
-    gaps = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1).T.copy().view(f"<u{width}")
-    return np.cumsum(gaps.ravel(), dtype=np.int64)
-
-
-def _emit(masks: np.ndarray, buckets: int):
-    """Variants of each block of fingerprints, dealt into buckets by their value.
-
-    A variant is sent as its place in the block's grid of fingerprints by
-    masks, one or two bytes after compression instead of ten.
-    """
-
-    def emit(batches):
-        for pdf in batches:
-            all_bits = pdf["bits"].to_numpy().view(np.uint64)
-            for i in range(0, len(all_bits), BLOCK):
-                own = all_bits[i : i + BLOCK]
-                variants = (own[:, None] ^ masks[None, :]).ravel()
-                variants *= _MIX  # in place: these arrays are the largest that a task holds
-                variants >>= np.uint64(40)
-                variants %= np.uint64(buckets)
-                bucket = variants.astype(np.uint16 if buckets < 1 << 16 else np.uint32)
-                del variants
-                order = np.argsort(bucket, kind="stable")
-                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-                rows = [(b, own.tobytes(), _pack(order[s:e])) for b, (s, e) in enumerate(zip(np.r_[0, ends[:-1]], ends)) if e > s]
-                for k in range(0, len(rows), 64):
-                    yield pd.DataFrame(rows[k : k + 64], columns=["bucket", "block", "places"])
-
-    return emit
-
-
-def _meet(masks: np.ndarray, radius: int):
+def _meet(half: int, lead: int, radius: int):
     """Links between the fingerprints that share a variant in one bucket."""
 
-    def grid(pdf: pd.DataFrame, part: int, parts: int):
-        """Owners and variants of one slice of the bucket."""
+    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
+        bits, sent = pdf["bits"].to_numpy().view(np.uint64), pdf["variant"].to_numpy().view(np.uint64)
+        spent = np.bitwise_count(bits ^ sent)
         owners, variants = [], []
-        for block, packed in zip(pdf["block"], pdf["places"]):
-            row, mask = np.divmod(_unpack(packed), len(masks))
-            owner = np.frombuffer(block, np.uint64)[row]
-            variant = owner ^ masks[mask]
-            if parts > 1:
-                own = ((variant * _MIX) >> np.uint64(16)) % np.uint64(parts) == part
-                owner, variant = owner[own], variant[own]
-            owners.append(owner)
-            variants.append(variant)
-        return np.concatenate(owners), np.concatenate(variants)
-
-    def links(owner: np.ndarray, variant: np.ndarray) -> pd.DataFrame:
+        for k in range(half + 1):
+            own = np.flatnonzero(spent == k)
+            masks = flips(half - k, 0, 64 - lead)
+            owners.append(np.repeat(own.astype(np.int32), len(masks)))
+            variants.append((sent[own, None] ^ masks).ravel())
+        owner, variant = np.concatenate(owners), np.concatenate(variants)
+        del owners, variants
         ordered = np.sort(variant)
         shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         del ordered
@@ -134,59 +104,80 @@ def _meet(masks: np.ndarray, radius: int):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         at = np.minimum(np.searchsorted(shared, variant), len(shared) - 1)
         meeting = shared[at] == variant
-        owner, group = owner[meeting], at[meeting]
-        # All fingerprints that meet at a variant are within the radius of each other: links to the first one keep them together.
-        order = np.lexsort((owner, group))
+        owner, group = bits[owner[meeting]], at[meeting]
+        # Whatever is in reach of a fingerprint at the variant is in reach of the nearest one there: links to that suffice.
+        order = np.lexsort((owner, np.bitwise_count(owner ^ shared[group]), group))
         owner, group = owner[order], group[order]
         first = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         hub = np.repeat(owner[first], np.diff(np.r_[first, len(owner)]))
         near = (hub != owner) & (np.bitwise_count(hub ^ owner) <= radius)
         return pd.DataFrame({"a": owner[near].view(np.int64), "b": hub[near].view(np.int64)}).drop_duplicates()
 
-    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = -(-sum(len(p) // p[0] for p in pdf["places"]) // SLICE_VARIANTS)
-        found = pd.concat([links(*grid(pdf, i, parts)) for i in range(parts)]).drop_duplicates()
-        pa.default_memory_pool().release_unused()  # the bucket's buffers; workers live on and would keep them
-        return found
-
     return meet
 
 
 def link_fingerprints(distinct: DataFrame, radius: int = 4) -> DataFrame:
-    """Links ``a``, ``b`` that join all fingerprints at most ``radius`` bits apart, directly or through a third.
+    """Links ``a``, ``b`` that join all fingerprints at most ``radius`` bits apart, directly or through others.
 
     ``distinct`` is a stored table with each fingerprint once in ``bits``.
+    Buckets with over four times the usual number of variants are split by
+    further leading bits until none is left or all 64 bits are used; then a
+    bucket is one variant, with no more fingerprints than it has neighbours.
     """
-    masks = flips((radius + 1) // 2)
-    count = distinct.count()
-    buckets = max(1, -(-count * len(masks) // BUCKET_VARIANTS))
-    spread = distinct.select("bits").repartition(max(1, -(-count // TASK_FINGERPRINTS)), "bits")
-    emitted = spread.mapInPandas(_emit(masks, buckets), "bucket int, block binary, places binary")
-    return emitted.groupBy("bucket").applyInPandas(_meet(masks, radius), "a bigint, b bigint")
-
-
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """``key``, ``bits`` and ``component_id`` (the smallest key reachable over links) for every document.
-
-    Documents with equal fingerprints are linked, so documents without words
-    (null texts among them) form one group. Rows that repeat a key share its
-    group; null keys never name one. An empty table gives no rows.
-    """
+    half = (radius + 1) // 2
+    lead = min(64, (distinct.count() * len(flips(half)) // BUCKET_VARIANTS).bit_length())
+    sent, links = _flipped(distinct.select("bits", F.col("bits").alias("variant")), half, 0, lead), None
+    while True:
+        loads = sent.groupBy("bucket").agg(F.sum("made").alias("made")).filter(F.col("made") > 4 * BUCKET_VARIANTS)
+        crowded = materialize(loads.select("bucket"), "crowded") if lead < 64 else None
+        last = crowded is None or crowded.isEmpty()
+        usual = sent if last else sent.join(crowded, "bucket", "left_anti")
+        found = usual.select("bucket", "bits", "variant").groupBy("bucket").applyInPandas(_meet(half, lead, radius), "a bigint, b bigint")
+        links = found if links is None else links.unionByName(found)
+        if last:
+            return links
+        more = min(64, lead + MORE_BITS)
+        sent, lead = _flipped(sent.join(crowded, "bucket", "left_semi"), half, lead, more), more
+
+
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, radius: int) -> DataFrame:
+    """``row`` and ``bits`` of every document, and ``least``, the first row of its group: keys in order, null last."""
     marked = materialize(fingerprints(docs, key, text, shingle), "fingerprints")
-    distinct = materialize(marked.groupBy("bits").agg(F.min(key).alias("least")), "distinct-fingerprints")
+    distinct = materialize(marked.groupBy("bits").agg(F.min("row").alias("least")), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(distinct, radius))
     rooted = distinct.join(roots, distinct["bits"] == roots["node"], "left").select(
         "bits", "least", F.coalesce("root", "bits").alias("root")
     )
     rooted = materialize(rooted, "rooted")
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    least = materialize(rooted.groupBy("root").agg(F.min("least").alias("least")), "least")
     # Stored, so that a fingerprint with very many documents can be split in the last join.
-    groups = materialize(rooted.join(materialize(least, "least"), "root").select("bits", "component_id"), "groups")
-    return marked.join(groups, "bits").select(key, "bits", "component_id")
+    groups = materialize(rooted.drop("least").join(least, "root").select("bits", "least"), "groups")
+    return marked.join(groups, "bits")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
+    """``key``, ``bits`` and ``component_id`` (the smallest key reachable over links) for every document.
+
+    Documents with equal fingerprints are linked, so documents without words
+    (null texts among them) form one group. Rows that repeat a key get the group
+    of their own text; null keys never name one. An empty table gives no rows.
+    """
+    groups = _grouped(docs, key, text, shingle, radius)
+    return groups.select(F.col("row.key").alias(key), "bits", F.col("least.key").alias("component_id"))
 
 
 def keep_representatives(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest key. Documents without a key stay."""
-    groups = near_duplicates(docs, key, text, shingle, radius)
-    gone = groups.filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    """One document of each near-duplicate group: that with the smallest key, or any if no key is set.
+
+    Rows are told apart by key and text, so another text under a repeated key
+    is judged by itself. Of rows equal in both, one stays.
+    """
+    groups = _grouped(docs, key, text, shingle, radius)
+    rows = groups.groupBy("row", (F.col("row") == F.col("least")).alias("stays")).agg(F.count("*").alias("n"))
+    marked = materialize(rows.filter("not stays or n > 1").select("row.key", "row.copy", "stays"), "near-copies")
+    same = lambda other: docs[key].eqNullSafe(other["key"]) & (F.xxhash64(docs[text]) == other["copy"])
+    single = docs.join(marked, same(marked), "left_anti")
+    repeated = marked.filter("stays")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, same(repeated), "left_semi").dropDuplicates([key, text]))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 
 from mailsieve.llm import simhash
@@ -48,24 +49,29 @@ def test_groups_equal_all_pairs(spark, run):
     assert run("near_duplicate_documents", spark, []) == []
 
 
-def test_links_are_found_at_every_distance(spark, monkeypatch):
-    """Chains of fingerprints 1 to 6 bits apart, over one bucket and over many."""
+@pytest.mark.parametrize("bucket", [1_000_000, 9_000, 200])
+@pytest.mark.parametrize("radius", [3, 4])
+def test_links_join_what_all_pairs_join(spark, monkeypatch, bucket, radius):
+    """Pairs 1 to 6 bits apart and a dense cluster, over one bucket, over many, and with crowded buckets to split."""
+    monkeypatch.setattr(simhash, "BUCKET_VARIANTS", bucket)
     rng = random.Random(9)
-    for bucket, part in ((16_000_000, 4_000_000), (50_000, 9_000)):
-        monkeypatch.setattr(simhash, "BUCKET_VARIANTS", bucket)
-        monkeypatch.setattr(simhash, "SLICE_VARIANTS", part)
-        prints, pairs = [], []
-        for distance in list(range(1, 7)) * 6:
-            a = rng.getrandbits(64)
-            b = a
-            for bit in rng.sample(range(64), distance):
-                b ^= 1 << bit
-            prints += [a, b]
-            pairs.append((a, b, distance))
-        signed = lambda x: x - (1 << 64) if x >> 63 else x
-        table = spark.createDataFrame([(signed(p),) for p in prints], "bits bigint")
-        links = {frozenset(r) for r in simhash.link_fingerprints(table, 4).collect()}
-        assert links == {frozenset((signed(a), signed(b))) for a, b, d in pairs if d <= 4}
+    changed = lambda a, n: a ^ sum(1 << bit for bit in rng.sample(range(64), n))
+    prints = []
+    for distance in list(range(1, 7)) * 4:
+        prints.append(rng.getrandbits(64))
+        prints.append(changed(prints[-1], distance))
+    center = rng.getrandbits(64)
+    prints += sorted({changed(center, rng.randrange(5)) for _ in range(40)})
+    signed = lambda x: x - (1 << 64) if x >> 63 else x
+    table = spark.createDataFrame([(signed(p),) for p in prints], "bits bigint")
+    links = [tuple(r) for r in simhash.link_fingerprints(table, radius).collect()]
+    assert all(((a ^ b) & (1 << 64) - 1).bit_count() <= radius for a, b in links)
+    place = {signed(p): i for i, p in enumerate(prints)}
+    root = list(range(len(prints)))
+    for a, b in links:
+        low, high = sorted((root[place[a]], root[place[b]]))
+        root = [low if r == high else r for r in root]
+    assert root == groups(prints, radius)
 
 
 def test_one_document_of_each_group_stays(spark, documents):
@@ -73,6 +79,14 @@ def test_one_document_of_each_group_stays(spark, documents):
     assert sorted(r["doc_id"] for r in simhash.keep_representatives(docs).collect()) == [0, 2, 4]
 
 
+def test_rows_with_repeated_or_missing_keys(spark):
+    one, two, three = "first text of some words", "quite another one stands here", "a third with no key"
+    rows = [(1, one), (5, one), (5, two), (5, two), (None, three), (None, three), (None, two)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_representatives(docs).collect()]
+    assert sorted(kept, key=str) == [(1, one), (5, two), (None, three)]
+
+
 def test_components_of_long_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 200), (200, 100), (7, 7), (300, 300)]
     got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
