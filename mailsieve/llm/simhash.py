@@ -175,6 +175,7 @@ def keep_representatives(docs: DataFrame, key: str = "doc_id", text: str = "text
     groups = _grouped(docs, key, text, shingle, radius)
     rows = groups.groupBy("row", (F.col("row") == F.col("least")).alias("stays")).agg(F.count("*").alias("n"))
     marked = materialize(rows.filter("not stays or n > 1").select("row.key", "row.copy", "stays"), "near-copies")
+    marked = marked.hint("merge")  # grows with the documents, so it is never broadcast
     same = lambda other: docs[key].eqNullSafe(other["key"]) & (F.xxhash64(docs[text]) == other["copy"])
     single = docs.join(marked, same(marked), "left_anti")
     repeated = marked.filter("stays")
