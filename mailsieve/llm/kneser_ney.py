@@ -1,11 +1,13 @@
-"""Text scoring with an interpolated modified Kneser-Ney bigram model.
+"""Text scoring with an interpolated modified Kneser-Ney n-gram model.
 
-Spark counts the word pairs of the training texts. The model is a set of sorted
-hash arrays in shared storage, which scoring tasks map into memory: a task
-holds the pages it touches, not the model.
+Spark counts the word sequences of the training texts, the longest first; each
+shorter one counts the different words seen before it. The model is a set of
+sorted hash arrays in shared storage, which scoring tasks map into memory: a
+task holds the pages it touches, not the model.
 
 Words are separated by ASCII white space, A-Z are lower-cased, and every text
-ends with one end token. A word is known by 48 bits of its hash, so up to some
+ends with one end token and follows as many start tokens as a word has others
+before it in a sequence. A word is known by 48 bits of its hash, so up to some
 ten million different words hardly any two are taken for one.
 """
 
@@ -16,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
@@ -30,8 +33,9 @@ CODE = np.uint64((1 << 48) - 1)
 START, END = np.uint64(1), np.uint64(2)
 FLUSH_TOKENS = 2_000_000
 SCORE_TOKENS = 250_000
-BUCKET_BYTES = 20_000_000  # text bytes whose pairs are merged and stored together
+BUCKET_BYTES = 12_000_000  # text bytes whose sequences are merged and stored together
 FREQUENT = 1000
+ORDER = 3
 SCORED = T.StructType([T.StructField(n, t) for n, t in (
     ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType()))])
 
@@ -45,66 +49,88 @@ def codes_of(text: str | None) -> np.ndarray:
     return codes
 
 
-def before(codes: list[np.ndarray]) -> np.ndarray:
-    """For each token of several texts, the code of the one before it in its text."""
-    return np.concatenate([np.r_[START, c[:-1]] for c in codes])
+def sequences(codes: list[np.ndarray], order: int) -> list[np.ndarray]:
+    """For each token of several texts, the codes of the ``order`` - 1 tokens before it in its text, and its own."""
+    back = lambda c, n: np.concatenate([np.full(min(n, len(c)), START), c[: max(0, len(c) - n)]])
+    return [np.concatenate([back(c, n) for c in codes]) for n in range(order - 1, -1, -1)]
 
 
-def pair_key(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of each pair, its low byte zero to leave room for a count."""
-    x = first * np.uint64(0x9E3779B97F4A7C15) + second
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (x ^ (x >> np.uint64(29))) & ~np.uint64(255)
+def key_of(words: list[np.ndarray]) -> np.ndarray:
+    """A hash of each sequence, its low byte zero to leave room for a count."""
+    x = words[0] << np.uint64(8)
+    for word in words[1:]:
+        x = x * np.uint64(0x9E3779B97F4A7C15) + word
+        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(29))) & ~np.uint64(255)
+    return x
 
 
-def bucket_of(first: np.ndarray, key: np.ndarray, frequent: np.ndarray, buckets: int) -> np.ndarray:
-    """Pairs are dealt by their first word, those of frequent first words by the whole pair."""
-    at = np.minimum(np.searchsorted(frequent, first), max(0, len(frequent) - 1))
-    spread = frequent[at] == first if len(frequent) else np.zeros(len(first), bool)
-    return ((np.where(spread, key >> np.uint64(8), first) >> np.uint64(4)) % np.uint64(buckets)).astype(np.int64)
+def places_in(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is in a sorted array, and whether it is there."""
+    if not len(stored):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(stored, keys), len(stored) - 1)
+    return at, stored[at] == keys
 
 
-def summed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """Sorted distinct keys, and each value summed by key."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, np.int64)
-    return [keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)]
+def bucket_of(words: list[np.ndarray], frequent: np.ndarray, buckets: int) -> np.ndarray:
+    """Sequences are dealt by the shortest run of words before the last that isn't frequent, or else as a whole.
 
+    So all sequences that share an infrequent context are in one bucket.
+    """
+    by = key_of(words)
+    for first in range(len(words) - 1):
+        context = key_of(words[first:-1])
+        by = np.where(places_in(frequent, context)[1], by, context)
+    return ((by >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
+
+
+def merged(words: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct sequences, those of one context together, and each value summed by sequence."""
+    order = np.lexsort([words[-1], *words[:-1]])
+    words = [w[order] for w in words]
+    new = np.flatnonzero(np.r_[True, np.any([w[1:] != w[:-1] for w in words], axis=0)])
+    return [w[new] for w in words], [np.add.reduceat(v[order], new) for v in values]
 
-def _pack(codes: np.ndarray) -> bytes:
-    """The six bytes of each code, all low bytes first: sorted codes compress well."""
-    return codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].T.tobytes()
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Different numbers and the place of each among them, like bytes together, compressed."""
+    known, at = np.unique(numbers, return_inverse=True)
+    planes = lambda x, kind: x.astype(kind).view(np.uint8).reshape(len(x), -1).T.tobytes()
+    return np.array([len(known), len(at)], "<u4").tobytes() + pa.compress(planes(known, "<u8") + planes(at, "<u4"), "zstd", asbytes=True)
 
 
 def _unpack(parts) -> np.ndarray:
-    wide = [np.frombuffer(p, np.uint8).reshape(6, -1).T for p in parts]
-    out = np.zeros((sum(map(len, wide)), 8), np.uint8)
-    np.concatenate(wide, out=out[:, :6])
-    return out.view("<u8").ravel()
+    out = []
+    for part in parts:
+        n, size = map(int, np.frombuffer(part, "<u4", 2))
+        raw = np.frombuffer(pa.decompress(part[8:], 8 * n + 4 * size, "zstd", asbytes=True), np.uint8)
+        known = np.ascontiguousarray(raw[: 8 * n].reshape(8, n).T).view("<u8").ravel()
+        out.append(known[np.ascontiguousarray(raw[8 * n :].reshape(4, size).T).view("<u4").ravel()])
+    return np.concatenate(out)
+
 
+DEALT = "dealt int, words array<binary>, n binary, places binary"
+PARTS = f"kind string, bucket int, sizes array<bigint>, tally array<bigint>, tokens bigint, {DEALT}"
+_COLUMNS = [c.split()[0] for c in PARTS.split(", ")]
 
-def _numbers(parts) -> np.ndarray:
-    return np.concatenate([np.frombuffer(p, np.uint32) for p in parts]).astype(np.int64)
 
+def _deal(words: list[np.ndarray], n: np.ndarray, places: np.ndarray, frequent: np.ndarray, buckets: int):
+    """One row for each bucket that any of the sequences belong to."""
+    bucket = bucket_of(words, frequent, buckets)
+    order = np.argsort(bucket, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        yield int(bucket[part[0]]), [_pack(w[part]) for w in words], _pack(n[part]), _pack(places[part])
 
-def _count_pairs(frequent: np.ndarray, buckets: int):
-    """Map side: distinct word pairs of about FLUSH_TOKENS tokens with their counts, dealt into buckets."""
+
+def _count(order: int, frequent: np.ndarray, buckets: int):
+    """Map side: distinct sequences of about FLUSH_TOKENS tokens with their counts, dealt into buckets."""
 
     def flushed(codes):
-        first, second = before(codes), np.concatenate(codes)
-        order = np.lexsort((second, first))
-        first, second = first[order], second[order]
-        new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-        counts = np.diff(np.r_[new, len(first)])
-        first, second = first[new], second[new]
-        bucket = bucket_of(first, pair_key(first, second), frequent, buckets)
-        order = np.argsort(bucket, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-            yield pd.DataFrame({
-                "bucket": [bucket[part[0]]], "first": [_pack(first[part])], "second": [_pack(second[part])],
-                "n": [counts[part].astype(np.uint32).tobytes()],
-            })
+        words = sequences(codes, order)
+        words, (n,) = merged(words, np.ones(len(words[0]), np.int64))
+        for row in _deal(words, n, np.zeros_like(n), frequent, buckets):
+            yield pd.DataFrame([row], columns=_COLUMNS[-4:])
 
     def count(batches):
         held, tokens = [], 0
@@ -121,7 +147,16 @@ def _count_pairs(frequent: np.ndarray, buckets: int):
     return count
 
 
-def _write(folder: str, name: str, *arrays: np.ndarray) -> list[int]:
+def _write(folder: str, name: str, keys: np.ndarray, *values: np.ndarray) -> list[int]:
+    """Store the values of each key, and return the sizes of the arrays.
+
+    The low byte of a key is its first value if that is below 255, the second
+    the same and any others 0; else it is 255, and the values stand apart.
+    """
+    order = np.argsort(keys)
+    keys, values = keys[order], np.stack(values)[:, order].astype(np.int64)
+    apart = (values[0] >= 255) | (values[:2] != values[0]).any(axis=0) | values[2:].any(axis=0)
+    arrays = [keys | np.where(apart, 255, values[0]).astype(np.uint64), keys[apart], *values[:, apart]]
     with NewFile(f"{folder}/{name}", TaskContext.get().taskAttemptId()) as out:
         for a in arrays:
             out.write(a.tobytes())
@@ -133,60 +168,38 @@ def _tally(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in range(1, 5)] + [int((counts > 2).sum()), len(counts), int(counts.sum())]
 
 
-PARTS = "kind string, bucket int, sizes array<bigint>, tally array<bigint>, word_bucket int, words binary, n binary, places binary"
-_COLUMNS = [c.split()[0] for c in PARTS.split(", ")]
-
-
-def _store_pairs(folder: str, frequent: np.ndarray, buckets: int):
-    """Reduce side: one segment of pair counts, one of first-word statistics, and each second word's partial counts."""
+def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, buckets: int):
+    """Reduce side: one segment of sequence counts and one of context statistics, and the sequences without their first word."""
 
     def store(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(pdf["bucket"].iloc[0])
-        first, second, n = _unpack(pdf["first"]), _unpack(pdf["second"]), _numbers(pdf["n"])
-        order = np.lexsort((second, first))
-        first, second, n = first[order], second[order], n[order]
-        new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-        first, second, n = first[new], second[new], np.add.reduceat(n, new)
-        keys = pair_key(first, second)
-        order = np.argsort(keys)
-        keys, counts = keys[order], n[order]
-        many = counts >= 255  # the low byte says 255 and the full count stands apart
-        sizes = _write(folder, f"pairs-{b}", keys | np.minimum(counts, 255).astype(np.uint64), keys[many], counts[many])
-        rows = [("pairs", b, sizes, _tally(n), None, None, None, None)]
-
-        firsts, *stats = summed(first, n, *((n == i).astype(np.int64) for i in (1, 2)), (n > 2).astype(np.int64))
-        shared = np.isin(firsts, frequent)  # other buckets have further pairs of these
-        whole = [np.asarray(x[~shared], np.uint64) for x in (firsts, *stats)]
-        rows.append(("firsts", b, _write(folder, f"firsts-{b}", whole[0], *(x.astype(np.uint32) for x in whole[1:])), None, None, None, None, None))
-        partial = np.stack([firsts.astype(np.int64), *stats])[:, shared]
-        rows.append(("frequent", b, partial.ravel().tolist(), None, None, None, None, None))
-
-        words, total, places = summed(second, n, np.ones(len(n), np.int64))
-        dealt = (words >> np.uint64(4)) % np.uint64(buckets)
-        for w in np.unique(dealt):
-            own = dealt == w
-            rows.append(("words", b, None, None, int(w), _pack(words[own]), total[own].astype(np.uint32).tobytes(), places[own].astype(np.uint32).tobytes()))
+        b = int(pdf["dealt"].iloc[0])
+        numbers = [_unpack(pdf[c]).astype(np.int64) for c in ("n", "places")]
+        words, (n, places) = merged([_unpack(p) for p in zip(*pdf["words"])], *numbers)
+        none = [None] * 4
+        if length == 1:
+            sizes = _write(folder, f"words-{b}", key_of(words), n, places)
+            return pd.DataFrame([("words", b, sizes, _tally(places), int(n.sum()), *none)], columns=_COLUMNS)
+        seen = n if longest else places
+        rows = [("counts", b, _write(folder, f"counts{length}-{b}", key_of(words), seen), _tally(seen), None, *none)]
+
+        contexts = key_of(words[:-1])
+        new = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+        stats = np.stack([np.add.reduceat(x.astype(np.int64), new) for x in (seen, seen == 1, seen == 2, seen > 2)])
+        at, shared = places_in(frequent, contexts[new])  # other buckets have further sequences of these
+        rows.append(("contexts", b, _write(folder, f"contexts{length}-{b}", contexts[new][~shared], *stats[:, ~shared]), None, None, *none))
+        rows.append(("frequent", b, np.stack([at, *stats])[:, shared].ravel().tolist(), None, None, *none))
+
+        ends, (n, places) = merged(words[1:], n, np.ones(len(n), np.int64))
+        rows += [("ends", b, None, None, None, *row) for row in _deal(ends, n, places, frequent, buckets)]
         return pd.DataFrame(rows, columns=_COLUMNS)
 
     return store
 
 
-def _store_words(folder: str):
-    """One segment of words with their counts and the number of different words before them."""
-
-    def store(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(pdf["word_bucket"].iloc[0])
-        words, n, places = summed(_unpack(pdf["words"]), _numbers(pdf["n"]), _numbers(pdf["places"]))
-        sizes = _write(folder, f"words-{b}", words, n, places)
-        return pd.DataFrame({"bucket": [b], "sizes": [sizes], "tally": [_tally(places)], "tokens": [int(n.sum())]})
-
-    return store
-
-
 _MAPPED: dict = {}  # the segments that this worker has mapped
 
 
-def mapped(uri: str, types: list, sizes: list[int]) -> list[np.ndarray]:
+def mapped(uri: str, sizes: list[int]) -> list[np.ndarray]:
     """Arrays of a shared file, mapped into memory. A file in a remote store is mapped from an unnamed local copy."""
     if uri not in _MAPPED:
         files, path = locate(uri)
@@ -199,7 +212,7 @@ def mapped(uri: str, types: list, sizes: list[int]) -> list[np.ndarray]:
                     source.write(piece)
             source.flush()
         arrays, offset = [], 0
-        for kind, n in zip(types, sizes):
+        for kind, n in zip([np.uint64] * 2 + [np.int64] * len(sizes), sizes):
             arrays.append(np.memmap(source, kind, "r", offset, (n,)) if n else np.empty(0, kind))
             offset += n * np.dtype(kind).itemsize
         _MAPPED[uri] = arrays
@@ -217,121 +230,120 @@ def discounts(tally: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class BigramModel:
+class NgramModel:
     """Where the segments lie, and the few numbers that hold for all of them."""
 
     folder: str
+    order: int
     buckets: int
     frequent: np.ndarray
-    frequent_stats: np.ndarray  # per frequent word: total, pairs seen once, twice, more often
+    frequent_stats: dict  # by length, per frequent context: total, sequences seen once, twice, more often
     sizes: dict
-    pair_tally: np.ndarray
-    word_tally: np.ndarray
+    tallies: dict  # by length
     tokens: int
-    vocabulary: int = field(init=False)
+    discounts: dict = field(init=False)
 
     def __post_init__(self):
-        self.vocabulary = int(self.word_tally[5])
-        self.pair_discount, self.word_discount = discounts(self.pair_tally), discounts(self.word_tally)
+        self.discounts = {length: discounts(tally) for length, tally in self.tallies.items()}
 
-    def _find(self, kind: str, types: list, bucket: np.ndarray, keys: np.ndarray, low: int = 0) -> list[np.ndarray]:
-        """The stored values of each key, 0 where it is absent; the lowest ``low`` bits of stored keys are a value too."""
-        found = [np.zeros(len(keys), np.int64) for _ in types[1:]] or [np.zeros(len(keys), np.int64)]
+    def _find(self, kind: str, width: int, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The ``width`` stored values of each key, 0 where it is absent."""
+        found = np.zeros((width, len(keys)), np.int64)
         order = np.lexsort((keys, bucket))
         for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
             name = f"{kind}-{bucket[part[0]]}"
             if not (sizes := self.sizes.get(name)) or not sizes[0]:
                 continue
-            stored, *values = mapped(f"{self.folder}/{name}", types, sizes)
-            at = np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)
-            got = stored[at]
-            hit = got >> np.uint64(low) == keys[part] >> np.uint64(low)
-            if not low:
-                for out, v in zip(found, values):
-                    out[part[hit]] = v[at[hit]]
-                continue
-            counts = (got[hit] & np.uint64((1 << low) - 1)).astype(np.int64)
-            many = counts == 255
-            counts[many] = values[1][np.searchsorted(values[0], keys[part[hit][many]])]
-            found[0][part[hit]] = counts
+            stored, apart, *values = mapped(f"{self.folder}/{name}", sizes)
+            got = stored[np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)]
+            hit = got >> np.uint64(8) == keys[part] >> np.uint64(8)
+            part, low = part[hit], (got[hit] & np.uint64(255)).astype(np.int64)
+            found[:2, part] = low
+            many = part[low == 255]
+            if len(many):
+                at = np.searchsorted(apart, keys[many])
+                found[:, many] = [v[at] for v in values]
         return found
 
     def score(self, codes: list[np.ndarray]) -> list[tuple]:
         """(tokens, known tokens, add-one unigram score, model score) of several texts, scores in log10."""
-        first, second = before(codes), np.concatenate(codes)
-        keys = pair_key(first, second)
-        word_bucket = ((second >> np.uint64(4)) % np.uint64(self.buckets)).astype(np.int64)
-        count, places = self._find("words", [np.uint64, np.int64, np.int64], word_bucket, second)
-        bucket = bucket_of(first, keys, self.frequent, self.buckets)
-        pairs = self._find("pairs", [np.uint64, np.uint64, np.int64], bucket, keys, low=8)[0]
-        own = (first >> np.uint64(4)) % np.uint64(self.buckets)
-        stats = np.stack(self._find("firsts", [np.uint64] + [np.uint32] * 4, own.astype(np.int64), first))
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, first), len(self.frequent) - 1)
-            stats = np.where(self.frequent[at] == first, self.frequent_stats[:, at], stats)
-
-        total = max(1, int(self.word_tally[6]))
-        left = self.word_discount[1:] @ self.word_tally[[0, 1, 4]] / total if self.word_tally[6] else 1.0
-        unigram = np.maximum(places - self.word_discount[np.minimum(places, 3)], 0) / total + left / (self.vocabulary + 1)
-        seen = np.maximum(stats[0], 1)
-        given = np.maximum(pairs - self.pair_discount[np.minimum(pairs, 3)], 0) / seen
-        back = np.where(stats[0] > 0, self.pair_discount[1:] @ stats[1:] / seen, 1.0)
-        model = np.log10(given + back * unigram)
-        base = np.log10((count + 1) / (self.tokens + self.vocabulary + 1))
+        words = sequences(codes, self.order)
+        tally, cut = self.tallies[1], self.discounts[1]
+        count, places = self._find("words", 2, bucket_of(words[-1:], self.frequent, self.buckets), key_of(words[-1:]))
+        total, vocabulary = max(1, int(tally[6])), int(tally[5])
+        left = cut[1:] @ tally[[0, 1, 4]] / total if tally[6] else 1.0
+        chance = np.maximum(places - cut[np.minimum(places, 3)], 0) / total + left / (vocabulary + 1)
+        for length in range(2, self.order + 1):
+            own, cut = words[-length:], self.discounts[length]
+            bucket, context = bucket_of(own, self.frequent, self.buckets), key_of(own[:-1])
+            counts = self._find(f"counts{length}", 1, bucket, key_of(own))[0]
+            at, shared = places_in(self.frequent, context)
+            stats = self._find(f"contexts{length}", 4, bucket, context)
+            stats[:, shared] = self.frequent_stats[length][:, at[shared]]
+            seen = np.maximum(stats[0], 1)
+            given = np.maximum(counts - cut[np.minimum(counts, 3)], 0) / seen
+            chance = given + np.where(stats[0] > 0, cut[1:] @ stats[1:] / seen, 1.0) * chance
+        base = np.log10((count + 1) / (self.tokens + vocabulary + 1))
         starts = np.cumsum([0, *map(len, codes[:-1])])
-        sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, model)]
+        sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, np.log10(chance))]
         return list(zip(map(len, codes), *(s.tolist() for s in sums)))
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Codes of words that may be frequent, from a few texts. They only decide where pairs are counted, not the counts."""
+def frequent_contexts(texts: DataFrame, order: int) -> np.ndarray:
+    """Keys of contexts that may be frequent, from a few texts. They only decide where sequences are counted, not the counts."""
 
     def top(batches):
         for pdf in batches:
-            codes, counts = np.unique(np.concatenate([codes_of(t) for t in pdf["text"]] or [np.empty(0, np.uint64)]), return_counts=True)
-            best = np.argsort(-counts, kind="stable")[:FREQUENT]
-            yield pd.DataFrame({"code": codes[best].astype(np.int64), "n": counts[best]})
+            if not len(pdf):
+                continue
+            words = sequences([codes_of(t) for t in pdf["text"]], order)
+            for length in range(1, order):
+                keys, counts = np.unique(key_of(words[-1 - length : -1]), return_counts=True)
+                best = np.argsort(-counts, kind="stable")[:FREQUENT]
+                yield pd.DataFrame({"length": length, "key": keys[best].view(np.int64), "n": counts[best]})
 
-    rows = texts.limit(FREQUENT).mapInPandas(top, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    return np.sort(np.array([r["code"] for r in rows.orderBy(F.desc("n"), "code").limit(FREQUENT).collect()] + [int(START)], np.uint64))
+    found = texts.limit(FREQUENT).mapInPandas(top, "length int, key bigint, n bigint").groupBy("length", "key").agg(F.sum("n").alias("n"))
+    keys = [r["key"] for i in range(1, order) for r in found.filter(F.col("length") == i).orderBy(F.desc("n"), "key").limit(FREQUENT).collect()]
+    return np.unique(np.array(keys, np.int64).view(np.uint64))
 
 
-def train(texts: Column, docs: DataFrame) -> BigramModel:
+def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
     """Count and store the model of all ``texts`` of ``docs``; a null text counts as empty.
 
-    Pairs are summed in each map task before they are shuffled, and the pairs
-    of frequent words spread over all buckets. The driver gets a few numbers
-    for each bucket and frequent word.
+    ``order`` is the length of the longest sequences, 2 at least. Sequences are
+    summed in each map task before they are shuffled, and those of frequent
+    contexts spread over all buckets. The driver gets a few numbers for each
+    bucket and frequent context.
     """
+    if order < 2:
+        raise ValueError("the order of the model must be 2 at least")
     spark = docs.sparkSession
-    folder = scratch_path(spark, "bigrams")
+    folder = scratch_path(spark, "ngrams")
     plain = docs.select(texts.alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    frequent = np.unique(frequent_words(plain))
-    pairs = plain.mapInPandas(_count_pairs(frequent, buckets), "bucket int, first binary, second binary, n binary")
-    parts = materialize(pairs.groupBy("bucket").applyInPandas(_store_pairs(folder, frequent, buckets), PARTS), "pair-counts")
-    words = parts.filter("kind = 'words'").select("word_bucket", "words", "n", "places")
-    stored = words.groupBy("word_bucket").applyInPandas(
-        _store_words(folder), "bucket int, sizes array<bigint>, tally array<bigint>, tokens bigint"
-    ).collect()
-
-    sizes = {f"words-{r['bucket']}": list(r["sizes"]) for r in stored}
-    stats, tally = np.zeros((4, len(frequent)), np.int64), np.zeros(7, np.int64)
-    for r in parts.filter("kind != 'words'").select("kind", "bucket", "sizes", "tally").toLocalIterator():
-        if r["kind"] == "frequent":
-            codes, *partial = np.array(r["sizes"], np.int64).reshape(5, -1)
-            stats[:, np.searchsorted(frequent, codes.astype(np.uint64))] += np.stack(partial)
-        else:
-            sizes[f"{r['kind']}-{r['bucket']}"] = list(r["sizes"])
-            tally += np.array(r["tally"] or [0] * 7, np.int64)
-    word_tally = np.sum([r["tally"] for r in stored], axis=0, dtype=np.int64) if stored else np.zeros(7, np.int64)
-    return BigramModel(folder, buckets, frequent, stats, sizes, tally, word_tally, sum(r["tokens"] for r in stored))
+    frequent = frequent_contexts(plain, order)
+    sizes, tallies, stats, tokens = {}, {}, {}, 0
+    dealt = plain.mapInPandas(_count(order, frequent, buckets), DEALT)
+    for length in range(order, 0, -1):
+        store = _store(folder, length, length == order, frequent, buckets)
+        parts = materialize(dealt.groupBy("dealt").applyInPandas(store, PARTS), f"sequences-{length}")
+        tallies[length], stats[length] = np.zeros(7, np.int64), np.zeros((4, len(frequent)), np.int64)
+        for r in parts.filter("kind != 'ends'").select("kind", "bucket", "sizes", "tally", "tokens").toLocalIterator():
+            if r["kind"] == "frequent":
+                at, *partial = np.array(r["sizes"], np.int64).reshape(5, -1)
+                stats[length][:, at] += np.stack(partial)
+                continue
+            sizes[f"{r['kind']}{length if length > 1 else ''}-{r['bucket']}"] = list(r["sizes"])
+            tallies[length] += np.array(r["tally"] or [0] * 7, np.int64)
+            tokens += r["tokens"] or 0
+        dealt = parts.filter("kind = 'ends'").select("dealt", "words", "n", "places")
+    return NgramModel(folder, order, buckets, frequent, stats, sizes, tallies, tokens)
 
 
-def score(spark, text: Column, model: BigramModel) -> Column:
+def score(spark, text: Column, model: NgramModel) -> Column:
     """Struct of ``n_tokens``, ``n_known``, ``base_score`` (add-one unigrams) and ``score`` of each text; null counts as empty."""
-    shared = spark.sparkContext.broadcast(model)  # places of segments and up to FREQUENT words, not the counts
+    shared = spark.sparkContext.broadcast(model)  # places of segments and the frequent contexts, not the counts
 
     @F.pandas_udf(SCORED)
     def scored(texts: pd.Series) -> pd.DataFrame:

@@ -113,7 +113,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Log10 probability of every document, by a bigram model of the documents outside one fold of seven."""
+    """Log10 probability of every document, by a trigram model of the documents outside one fold of seven."""
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out(7).alias("held_out"))
     model = kneser_ney.train(F.col("text"), docs.filter("not held_out"))
     found = docs.select("doc_id", "held_out", kneser_ney.score(spark, F.col("text"), model).alias("found"))
