@@ -36,9 +36,10 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights: a document appears as often as the mix takes it."""
     sources = F.array("source")
-    sized = materialize(docs.select("doc_id", sources.alias("sources"), mixing.word_count(F.col("text")).alias("size")), "sizes")
+    size = mixing.word_count(F.col("text"))
+    sized = materialize(docs.select("doc_id", sources.alias("sources"), size.alias("size")), "sizes")
     patterns, _ = mixing.plan_mix(sized, rising_weights, max_repeats=MAX_REPEATS)
-    mixed = mixing.apply_mix(docs, sources, patterns).filter("copies > 0")
+    mixed = mixing.apply_mix(docs, sources, size, patterns).filter("copies > 0")
     return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 

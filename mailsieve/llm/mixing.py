@@ -4,8 +4,8 @@ Documents may belong to several sources at once. They are summed by their set
 of sources (the membership pattern), the words of each pattern are routed to
 the sources' quotas, and taking a pattern once more costs more each time, so
 repetition is spread before anything is taken a third time. The flow runs on
-the small table of patterns; documents are then picked in a seeded order up to
-the words that their pattern should give.
+the small table of patterns; documents are then picked in a seeded order, each
+that fits into the words that their pattern should still give.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from collections import deque
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mailsieve.llm.ordering import running_totals
 from mailsieve.session import bounded_rows, materialize
 
 MAX_PATTERNS = 200_000
+TRIES = 100  # documents of a pattern that are tried one by one at a time
 PLAN_SCHEMA = "pattern array<string>, pattern_id bigint, whole int, extra bigint"
+STEPS_SCHEMA = "pattern_id bigint, gap bigint, steps array<struct<after:bigint,upto:bigint,most:bigint>>"
 
 
 def word_count(text: Column) -> Column:
@@ -111,13 +114,14 @@ def plan_mix(
     returns a weight above 0 for each. Returns two small tables:
 
     * patterns: ``pattern``, ``whole`` (times that each of its documents is
-      taken), ``cut`` (documents up to this place in the seeded order are taken
-      once more; null: none) and ``last`` (the place of one further document
-      that fills the remaining gap best, or null);
+      taken), ``steps`` (documents after one place in the seeded order and up to
+      another are taken once more if they have ``most`` words at most) and
+      ``last`` (the place of one further document that brings the sum nearer to
+      the target, or null);
     * sources: ``source``, ``source_size``, ``target``.
 
-    Documents without words are never taken. Equal keys are taken or left
-    together. The number of patterns may be ``MAX_PATTERNS`` at most; more
+    Documents without words are never taken. Rows of equal key and size are
+    taken or left together. The number of patterns may be ``MAX_PATTERNS`` at most; more
     raise an error. Empty input gives empty tables.
     """
     spark = sized.sparkSession
@@ -151,24 +155,18 @@ def plan_mix(
         .select("pattern_id", "extra", "size", "place"),
         "mix",
     )
-    fits = F.col("before") + F.col("size") <= F.col("extra")
-    cuts = (
-        running_totals(queued, "pattern_id", ["place"], "size")
-        .groupBy("pattern_id")
-        .agg(F.max(F.when(fits, F.col("place"))).alias("cut"), F.coalesce(F.sum(F.when(fits, F.col("size"))), F.lit(0)).alias("filled"))
-    )
-    cuts = materialize(cuts, "mix-cuts")
+    steps = _filled(queued, {i: extra for _, i, _, extra in plan if extra})
+    filled = F.broadcast(spark.createDataFrame([(i, gap, own) for i, (gap, own) in steps.items()], STEPS_SCHEMA))
     # Of the rest, the one document whose size comes nearest to the words still missing.
-    off = F.abs(F.col("extra") - F.col("filled") - F.col("size"))
+    off = F.abs(F.col("gap") - F.col("size"))
     last = (
-        queued.join(F.broadcast(cuts), "pattern_id")
-        .filter(F.col("cut").isNull() | (F.col("place") > F.col("cut")))
-        .filter(off < F.col("extra") - F.col("filled"))
+        queued.join(filled, "pattern_id")
+        .filter(~_picked(F.col("steps"), F.col("place"), F.col("size")) & (off < F.col("gap")))
         .groupBy("pattern_id")
         .agg(F.min(F.struct(off.alias("off"), F.col("place"))).getField("place").alias("last"))
     )
     patterns = materialize(
-        plans.join(cuts, "pattern_id", "left").join(last, "pattern_id", "left").select("pattern", "whole", "cut", "last"), "mix-plan"
+        plans.join(filled, "pattern_id", "left").join(last, "pattern_id", "left").select("pattern", "whole", "steps", "last"), "mix-plan"
     )
     sources = spark.createDataFrame(
         [(s, sizes[s], float(targets[s])) for s in names], "source string, source_size bigint, target double"
@@ -176,12 +174,67 @@ def plan_mix(
     return patterns, sources
 
 
-def apply_mix(docs: DataFrame, sources: Column, patterns: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Adds ``copies``: how often the planned mix takes each document (0: not at all). No row is shuffled."""
+def _filled(queued: DataFrame, extra: dict) -> dict:
+    """Per pattern, the words still missing and the steps that take each document in turn that fits.
+
+    Running totals take documents up to the first that is too large for what
+    is left. Then the next ones that could fit are tried one by one; if all of
+    them do, much is missing still, and running totals go on from there.
+    """
+    found: dict = {i: (gap, []) for i, gap in extra.items()}
+
+    def take(i, upto, words):
+        gap, steps = found[i]
+        steps.append((steps[-1][1] if steps else None, upto, gap))
+        found[i] = (gap - words, steps)
+
+    def behind(open_patterns):
+        rows = [(i, found[i][0], found[i][1][-1][1] if found[i][1] else None) for i in open_patterns]
+        gaps = F.broadcast(queued.sparkSession.createDataFrame(rows, "pattern_id bigint, gap bigint, after bigint"))
+        later = F.col("after").isNull() | (F.col("place") > F.col("after"))
+        return queued.join(gaps, "pattern_id").filter(later & (F.col("size") <= F.col("gap"))).select("pattern_id", "gap", "size", "place")
+
+    many, few = list(found), []
+    while many or few:
+        if many:
+            totals = running_totals(materialize(behind(many), "mix-rest"), "pattern_id", ["place"], "size")
+            taken = totals.filter(F.col("before") + F.col("size") <= F.col("gap")).groupBy("pattern_id")
+            for r in taken.agg(F.max("place").alias("upto"), F.sum("size").alias("words")).collect():
+                take(*r)
+                few.append(r["pattern_id"])
+        few, many = [i for i in few if found[i][0] > 0], []
+        if not few:
+            break
+        tries = max(1, min(TRIES, MAX_PATTERNS // len(few)))
+        turn = F.row_number().over(Window.partitionBy("pattern_id").orderBy("place"))
+        tried: dict = {}
+        for r in behind(few).withColumn("turn", turn).filter(F.col("turn") <= tries).orderBy("pattern_id", "place").collect():
+            fits = r["size"] <= found[r["pattern_id"]][0]
+            tried.setdefault(r["pattern_id"], []).append(fits)
+            if fits:
+                take(r["pattern_id"], r["place"], r["size"])
+        # Fewer documents than asked for: there are no more.
+        few = [i for i, own in tried.items() if len(own) == tries and not all(own)]
+        many = [i for i, own in tried.items() if len(own) == tries and all(own)]
+    return found
+
+
+def _picked(steps: Column, place: Column, size: Column) -> Column:
+    within = lambda s: (s["after"].isNull() | (place > s["after"])) & (place <= s["upto"]) & (size <= s["most"])
+    return F.coalesce(F.exists(steps, within), F.lit(False))
+
+
+def apply_mix(docs: DataFrame, sources: Column, size: Column, patterns: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Adds ``copies``: how often the planned mix takes each document (0: not at all). No row is shuffled.
+
+    ``size`` is the number of words that the plan was made with.
+    """
     plan = F.broadcast(patterns.withColumnRenamed("pattern", "planned"))  # at most MAX_PATTERNS rows
-    more = F.when((F.col("place") <= F.col("cut")) | (F.col("place") == F.col("last")), 1).otherwise(0)
+    more = F.when((F.col("words") > 0) & (_picked(F.col("steps"), F.col("place"), F.col("words")) | F.col("place").eqNullSafe(F.col("last"))), 1).otherwise(0)
     # Nested, so that no column of the documents can clash with those of the plan.
-    nested = docs.select(F.struct(*docs.columns).alias("doc"), pattern_of(sources).alias("own"), seeded_order(F.col(key), seed).alias("place"))
+    nested = docs.select(
+        F.struct(*docs.columns).alias("doc"), pattern_of(sources).alias("own"), size.alias("words"), seeded_order(F.col(key), seed).alias("place")
+    )
     return nested.join(plan, F.col("own").eqNullSafe(F.col("planned")), "left").select(
         *[F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"],
         (F.coalesce("whole", F.lit(0)) + more).alias("copies"),

@@ -33,7 +33,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
         "sizes",
     )
     patterns, sources = mixing.plan_mix(sized, rising_weights, max_repeats=MAX_REPEATS)
-    mixed = mixing.apply_mix(sized, F.col("sources"), patterns)
+    mixed = mixing.apply_mix(sized, F.col("sources"), F.col("size"), patterns)
     per_source = F.broadcast(sources.withColumnRenamed("source", "_source"))  # bounded by the planner
     return mixed.join(per_source, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"

@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from mailsieve.llm.mixing import capped_targets, route
+from mailsieve.llm.mixing import apply_mix, capped_targets, plan_mix, route
 from mailsieve.llm.ordering import running_totals
 from tests_prose import prose
 
@@ -71,3 +71,17 @@ def test_mix_comes_near_every_target(spark, run):
     again = run("mixed_documents", spark, docs)
     assert {r["doc_id"]: r["taken"] for r in rows} == {r["doc_id"]: r["taken"] for r in again}
     assert run("mixed_documents", spark, []) == []
+
+
+def test_a_very_long_document_does_not_end_the_selection(spark):
+    """Whatever the order, the source comes near its target although one document alone exceeds it."""
+    rng = random.Random(4)
+    sizes = [rng.randrange(10, 90) for _ in range(200)] + [30_000]
+    rows = [(i, [s], n) for i, (s, n) in enumerate([("a", n) for n in sizes] + [("b", 100)] * 500)]
+    sized = spark.createDataFrame(rows, "doc_id bigint, sources array<string>, size bigint").cache()
+    for seed in range(2):
+        patterns, sources = plan_mix(sized, lambda names: [1, 9], max_repeats=1, seed=seed)
+        mixed = apply_mix(sized, sized["sources"], sized["size"], patterns, seed=seed).collect()
+        target = {r["source"]: r["target"] for r in sources.collect()}
+        for s in ("a", "b"):
+            assert sum(r["size"] * r["copies"] for r in mixed if r["sources"] == [s]) == pytest.approx(target[s], rel=0.01)
