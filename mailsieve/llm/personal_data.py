@@ -26,6 +26,10 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: A run of non-blanks with six digits or an at sign: what an identifier without a fixed pattern may look like.
 TOKEN = r"(?<![^ \t-\r])(?=[^ \t-\r@]*+@|(?:[^ \t-\r0-9]*+[0-9]){6})[^ \t-\r]++"
+_JOINT = r"(?<=[0-9)]) (?=\(?[0-9])"
+_GROUP = r"[^ \t-\r@\p{L}]++(?![^ \t-\r])"
+#: Digit groups with single blanks between them, six digits in all.
+GROUPS = rf"(?<![^ \t-\r])(?=(?:(?:[^ \t-\r0-9@\p{{L}}]|{_JOINT})*+[0-9]){{6}}){_GROUP}(?:{_JOINT}{_GROUP})++"
 CONTEXT_CHARS = 60
 NO_MATCHES = "cast(array() as array<struct<start:int,end:int,match:string>>)"
 
@@ -107,18 +111,25 @@ def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text", r
     body = F.coalesce(F.col(text), F.lit(""))
     plain = docs.select(F.col(key).alias(key), body.alias("_text"))
     found = plain.select(key, "_text", fixed_spans(F.col("_text")).alias("spans"))
-    # Strings of six digits or more, or with an at sign, that no fixed pattern covers.
-    likely = F.when(F.col("_text").rlike("[0-9]{3}|@"), located(F.col("_text"), TOKEN)).otherwise(F.expr(NO_MATCHES))
 
     def trimmed(s):
-        lead = F.char_length(F.regexp_extract(s["match"], "^[^0-9A-Za-z+@]*+", 0))
+        # A parenthesis around the first digits of several groups belongs to them.
+        lead = F.char_length(F.regexp_extract(s["match"], r"^(?:(?!\([0-9]++\)[^0-9A-Za-z]*+[0-9])[^0-9A-Za-z+@])*+", 0))
         tail = F.char_length(F.regexp_extract(F.reverse(s["match"]), "^[^0-9A-Za-z]*+", 0))
         size = F.greatest(F.char_length(s["match"]) - lead - tail, F.lit(0))
         return F.struct((s["start"] + lead).alias("start"), F.lit(-1).alias("kind"), (s["start"] + lead + size).alias("end"), F.substring(s["match"], lead + 1, size).alias("match"))
 
-    free = lambda s: ~F.exists("spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    free = lambda s, taken: ~F.exists(taken, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     shaped = lambda s: (F.char_length(_digits(s["match"])) >= 6) | s["match"].contains("@")
-    others = F.filter(F.transform(likely, trimmed), lambda s: shaped(s) & free(s))
+
+    def unknown(pattern, needed):
+        """Strings of six digits or more, or with an at sign, that no fixed pattern covers."""
+        likely = F.when(F.col("_text").rlike(needed), located(F.col("_text"), pattern)).otherwise(F.expr(NO_MATCHES))
+        return F.filter(F.transform(likely, trimmed), lambda s: shaped(s) & free(s, "spans"))
+
+    six = "(?:[0-9][^0-9]*+){6}"
+    found = found.withColumn("groups", unknown(GROUPS, six))
+    others = F.concat("groups", F.filter(unknown(TOKEN, f"@|{six}"), lambda s: free(s, "groups")))
     told = lambda spans: F.transform(
         spans, lambda s: F.struct(s["start"], s["kind"], s["end"], F.xxhash64(s["match"]).alias("string"), _context(F.col("_text"), s["start"]).alias("context"))
     )
