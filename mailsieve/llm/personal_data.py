@@ -163,9 +163,11 @@ def _confident(edges: DataFrame, rounds: int, least: float, seeds: int) -> DataF
     base = materialize(support.filter(F.col("seeds") >= seeds).join(filled, "context"), "supported")
     links = materialize(edges.select("context", "string", (F.col("kind") >= 0).alias("seed")).distinct(), "pattern-links")
     scores = materialize(known, "scores")
+    # Small enough for a pattern of just ``seeds`` strings to reach ``least``, with room for an unseen one.
+    doubt = seeds * (1 - least) / (2 * least)
     for _ in range(rounds):
         sums = links.join(scores, "string").groupBy("context", "kind").agg(F.sum("score").alias("good"))
-        patterns = base.join(sums, ["context", "kind"]).withColumn("score", F.col("good") / (F.col("strings") + 1))
+        patterns = base.join(sums, ["context", "kind"]).withColumn("score", F.col("good") / (F.col("strings") + doubt))
         patterns = materialize(patterns.select("context", "kind", "score"), "pattern-scores")
         places = links.filter("not seed").groupBy("string").agg(F.count("*").alias("places"))
         unseen = links.filter("not seed").join(patterns, "context").groupBy("string", "kind").agg(F.sum("score").alias("sum"))
