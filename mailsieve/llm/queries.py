@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.llm import decontamination, kneser_ney, language_id, mixing, personal_data, sharding, simhash, top_k, warc
+from mailsieve.llm import decontamination, kneser_ney, language_id, line_dedup, mixing, personal_data, sharding, simhash, top_k, warc
 from mailsieve.session import materialize
 
 SHARDS = 8
@@ -118,3 +118,12 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = kneser_ney.train(F.col("text"), docs.filter("not held_out"))
     found = docs.select("doc_id", "held_out", kneser_ney.score(spark, F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", "found.*", F.lit(model.tokens).cast("bigint").alias("train_tokens"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses because at least ten documents hold them, and a digest of what stays."""
+    docs = table(spark, folder, "documents")
+    index = line_dedup.add(line_dedup.create(spark, widespread=10), docs)
+    cleaned = line_dedup.drop_widespread_lines(docs.select("doc_id", "text"), index)
+    kept = F.sha2(F.coalesce("cleaned.text", F.lit("")), 256)
+    return cleaned.select("doc_id", "cleaned.n_lines", "cleaned.n_dropped", kept.alias("kept_sha256"))
