@@ -14,6 +14,7 @@ ten million different words hardly any two are taken for one.
 from __future__ import annotations
 
 import tempfile
+from collections import OrderedDict
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,20 +32,38 @@ from mailsieve.session import materialize, scratch_path
 
 CODE = np.uint64((1 << 48) - 1)
 START, END = np.uint64(1), np.uint64(2)
-FLUSH_TOKENS = 2_000_000
-SCORE_TOKENS = 250_000
+#: A stored key: 37 bits for the words before the last, 23 for the last, and 4 for a count.
+CONTEXT, NUMBER = np.uint64(2**64 - 2**27), np.uint64(15)
+FLUSH_TOKENS = 4_000_000
+SCORE_TOKENS = 1_000_000
 BUCKET_BYTES = 12_000_000  # text bytes whose sequences are merged and stored together
+SAMPLE_BYTES = 20_000_000  # text bytes in which frequent contexts are looked for
 FREQUENT = 1000
 ORDER = 3
+OPEN_FILES = 256  # segments that a worker keeps mapped
+KNOWN_WORDS = 1_000_000  # words whose codes a worker keeps
 SCORED = T.StructType([T.StructField(n, t) for n, t in (
     ("n_tokens", T.LongType()), ("n_known", T.LongType()), ("base_score", T.DoubleType()), ("score", T.DoubleType()))])
 
 
+class _Codes(dict):
+    """The code of each word, kept for the words seen lately."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= KNOWN_WORDS:
+            self.clear()
+        code = self[word] = xxhash.xxh64_intdigest(word) & int(CODE)
+        return code
+
+
+_CODES = _Codes()
+
+
 def codes_of(text: str | None) -> np.ndarray:
     """The codes of a text's words and the end token."""
     words = text.encode("utf-8", "surrogatepass").lower().split() if text else []
     codes = np.empty(len(words) + 1, np.uint64)
-    codes[:-1] = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)) & CODE
+    codes[:-1] = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
     codes[-1] = END
     return codes
 
@@ -55,16 +74,24 @@ def sequences(codes: list[np.ndarray], order: int) -> list[np.ndarray]:
     return [np.concatenate([back(c, n) for c in codes]) for n in range(order - 1, -1, -1)]
 
 
-def key_of(words: list[np.ndarray]) -> np.ndarray:
-    """A hash of each sequence, its low byte zero to leave room for a count."""
-    x = words[0] << np.uint64(8)
-    for word in words[1:]:
-        x = x * np.uint64(0x9E3779B97F4A7C15) + word
-        x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(29))) & ~np.uint64(255)
+def hash_of(words: list[np.ndarray]) -> np.ndarray:
+    """A 64-bit hash of each sequence."""
+    x = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        x = (x ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        x ^= x >> np.uint64(32)
     return x
 
 
+def key_of(words: list[np.ndarray]) -> np.ndarray:
+    """The stored key of each sequence, without its count. Those that share all words but the last are neighbours in order."""
+    last = hash_of(words[-1:])
+    if len(words) == 1:
+        return last & ~NUMBER
+    return (hash_of(words[:-1]) & CONTEXT) | (last >> np.uint64(37) & ~NUMBER)
+
+
 def places_in(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each key is in a sorted array, and whether it is there."""
     if not len(stored):
@@ -78,26 +105,30 @@ def bucket_of(words: list[np.ndarray], frequent: np.ndarray, buckets: int) -> np
 
     So all sequences that share an infrequent context are in one bucket.
     """
-    by = key_of(words)
+    by = hash_of(words)
     for first in range(len(words) - 1):
-        context = key_of(words[first:-1])
+        context = hash_of(words[first:-1])
         by = np.where(places_in(frequent, context)[1], by, context)
-    return ((by >> np.uint64(8)) % np.uint64(buckets)).astype(np.int64)
+    return ((by & ~CONTEXT) % np.uint64(buckets)).astype(np.int64)
 
 
-def merged(words: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Distinct sequences, those of one context together, and each value summed by sequence."""
-    order = np.lexsort([words[-1], *words[:-1]])
-    words = [w[order] for w in words]
-    new = np.flatnonzero(np.r_[True, np.any([w[1:] != w[:-1] for w in words], axis=0)])
-    return [w[new] for w in words], [np.add.reduceat(v[order], new) for v in values]
+def merged(words: list[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """The keys of the distinct sequences in order, their words, and each value summed by sequence."""
+    keys = key_of(words)
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    return keys[new], [w[order[new]] for w in words], [np.add.reduceat(v[order], new) for v in values]
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Different numbers and the place of each among them, like bytes together, compressed."""
-    known, at = np.unique(numbers, return_inverse=True)
+    """Different numbers and the place of each among them, like bytes together, compressed. Frequent numbers come first."""
+    at, known = pd.factorize(numbers)
+    often = np.argsort(-np.bincount(at))
+    place = np.empty(len(often), np.int64)
+    place[often] = np.arange(len(often))
     planes = lambda x, kind: x.astype(kind).view(np.uint8).reshape(len(x), -1).T.tobytes()
-    return np.array([len(known), len(at)], "<u4").tobytes() + pa.compress(planes(known, "<u8") + planes(at, "<u4"), "zstd", asbytes=True)
+    return np.array([len(known), len(at)], "<u4").tobytes() + pa.compress(planes(known[often], "<u8") + planes(place[at], "<u4"), "zstd", asbytes=True)
 
 
 def _unpack(parts) -> np.ndarray:
@@ -118,7 +149,7 @@ _COLUMNS = [c.split()[0] for c in PARTS.split(", ")]
 def _deal(words: list[np.ndarray], n: np.ndarray, places: np.ndarray, frequent: np.ndarray, buckets: int):
     """One row for each bucket that any of the sequences belong to."""
     bucket = bucket_of(words, frequent, buckets)
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         yield int(bucket[part[0]]), [_pack(w[part]) for w in words], _pack(n[part]), _pack(places[part])
 
@@ -128,7 +159,7 @@ def _count(order: int, frequent: np.ndarray, buckets: int):
 
     def flushed(codes):
         words = sequences(codes, order)
-        words, (n,) = merged(words, np.ones(len(words[0]), np.int64))
+        _, words, (n,) = merged(words, np.ones(len(words[0]), np.int64))
         for row in _deal(words, n, np.zeros_like(n), frequent, buckets):
             yield pd.DataFrame([row], columns=_COLUMNS[-4:])
 
@@ -147,16 +178,19 @@ def _count(order: int, frequent: np.ndarray, buckets: int):
     return count
 
 
-def _write(folder: str, name: str, keys: np.ndarray, *values: np.ndarray) -> list[int]:
-    """Store the values of each key, and return the sizes of the arrays.
+def _packed(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """Arrays that hold the values of each key, which are in order.
 
-    The low byte of a key is its first value if that is below 255, the second
-    the same and any others 0; else it is 255, and the values stand apart.
+    The number in a key is its first value if that is below 15, the second the
+    same and any others 0; else it is 15, and the values stand apart.
     """
-    order = np.argsort(keys)
-    keys, values = keys[order], np.stack(values)[:, order].astype(np.int64)
-    apart = (values[0] >= 255) | (values[:2] != values[0]).any(axis=0) | values[2:].any(axis=0)
-    arrays = [keys | np.where(apart, 255, values[0]).astype(np.uint64), keys[apart], *values[:, apart]]
+    values = np.stack(values).astype(np.int64)
+    apart = (values[0] >= 15) | (values[:2] != values[0]).any(axis=0) | values[2:].any(axis=0)
+    return [keys | np.where(apart, 15, values[0]).astype(np.uint64), keys[apart], *values[:, apart]]
+
+
+def _write(folder: str, name: str, arrays: list[np.ndarray]) -> list[int]:
+    """Store a segment, and return the sizes of its arrays."""
     with NewFile(f"{folder}/{name}", TaskContext.get().taskAttemptId()) as out:
         for a in arrays:
             out.write(a.tobytes())
@@ -169,34 +203,36 @@ def _tally(counts: np.ndarray) -> list[int]:
 
 
 def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, buckets: int):
-    """Reduce side: one segment of sequence counts and one of context statistics, and the sequences without their first word."""
+    """Reduce side: a segment with the sequences' counts and the statistics of their contexts, and the sequences without their first word.
+
+    A context with a single sequence has no statistics of its own: they follow from that sequence's count.
+    """
 
     def store(pdf: pd.DataFrame) -> pd.DataFrame:
         b = int(pdf["dealt"].iloc[0])
         numbers = [_unpack(pdf[c]).astype(np.int64) for c in ("n", "places")]
-        words, (n, places) = merged([_unpack(p) for p in zip(*pdf["words"])], *numbers)
+        keys, words, (n, places) = merged([_unpack(p) for p in zip(*pdf["words"])], *numbers)
         none = [None] * 4
         if length == 1:
-            sizes = _write(folder, f"words-{b}", key_of(words), n, places)
-            return pd.DataFrame([("words", b, sizes, _tally(places), int(n.sum()), *none)], columns=_COLUMNS)
+            sizes = _write(folder, f"1-{b}", _packed(keys, n, places))
+            return pd.DataFrame([("segment", b, sizes, _tally(places), int(n.sum()), *none)], columns=_COLUMNS)
         seen = n if longest else places
-        rows = [("counts", b, _write(folder, f"counts{length}-{b}", key_of(words), seen), _tally(seen), None, *none)]
-
-        contexts = key_of(words[:-1])
-        new = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+        new = np.flatnonzero(np.r_[True, (keys[1:] ^ keys[:-1]) & CONTEXT != 0])
         stats = np.stack([np.add.reduceat(x.astype(np.int64), new) for x in (seen, seen == 1, seen == 2, seen > 2)])
-        at, shared = places_in(frequent, contexts[new])  # other buckets have further sequences of these
-        rows.append(("contexts", b, _write(folder, f"contexts{length}-{b}", contexts[new][~shared], *stats[:, ~shared]), None, None, *none))
+        at, shared = places_in(frequent, hash_of([w[new] for w in words[:-1]]))  # other buckets have further sequences of these
+        several = (np.diff(np.r_[new, len(keys)]) > 1) & ~shared
+        arrays = _packed(keys, seen) + _packed(keys[new][several] & CONTEXT, *stats[:, several])
+        rows = [("segment", b, _write(folder, f"{length}-{b}", arrays), _tally(seen), None, *none)]
         rows.append(("frequent", b, np.stack([at, *stats])[:, shared].ravel().tolist(), None, None, *none))
 
-        ends, (n, places) = merged(words[1:], n, np.ones(len(n), np.int64))
+        _, ends, (n, places) = merged(words[1:], n, np.ones(len(n), np.int64))
         rows += [("ends", b, None, None, None, *row) for row in _deal(ends, n, places, frequent, buckets)]
         return pd.DataFrame(rows, columns=_COLUMNS)
 
     return store
 
 
-_MAPPED: dict = {}  # the segments that this worker has mapped
+_MAPPED: OrderedDict = OrderedDict()  # the segments that this worker has mapped, the last used at the end
 
 
 def mapped(uri: str, sizes: list[int]) -> list[np.ndarray]:
@@ -211,14 +247,32 @@ def mapped(uri: str, sizes: list[int]) -> list[np.ndarray]:
                 while piece := stream.read(1 << 24):
                     source.write(piece)
             source.flush()
-        arrays, offset = [], 0
-        for kind, n in zip([np.uint64] * 2 + [np.int64] * len(sizes), sizes):
-            arrays.append(np.memmap(source, kind, "r", offset, (n,)) if n else np.empty(0, kind))
-            offset += n * np.dtype(kind).itemsize
-        _MAPPED[uri] = arrays
+        whole = np.memmap(source, np.uint64, "r") if sum(sizes) else np.empty(0, np.uint64)
+        _MAPPED[uri] = np.split(whole, np.cumsum(sizes)[:-1])
+        if len(_MAPPED) > OPEN_FILES:
+            _MAPPED.popitem(last=False)
+    _MAPPED.move_to_end(uri)
     return _MAPPED[uri]
 
 
+def _values(arrays: list[np.ndarray], keys: np.ndarray, mask: np.uint64 = ~NUMBER) -> np.ndarray:
+    """The stored values of each key, 0 where it is absent; with a narrower ``mask``, of the first key equal under it."""
+    stored, apart, *values = arrays
+    found = np.zeros((len(values), len(keys)), np.int64)
+    if not len(stored):
+        return found
+    got = stored[np.minimum(np.searchsorted(stored, keys), len(stored) - 1)]
+    hit = np.flatnonzero((got ^ keys) & mask == 0)
+    got = got[hit]
+    number = (got & NUMBER).astype(np.int64)
+    found[:2, hit] = number
+    many = number == 15
+    if many.any():
+        at = np.searchsorted(apart, got[many] & ~NUMBER)
+        found[:, hit[many]] = [v[at].view(np.int64) for v in values]
+    return found
+
+
 def discounts(tally: np.ndarray) -> np.ndarray:
     """What counts of 0, 1, 2 and more give up, from how many counts are 1, 2, 3 and 4 (Chen and Goodman, 1999)."""
     one, two, three, four = (float(x) for x in tally[:4])
@@ -246,39 +300,43 @@ class NgramModel:
     def __post_init__(self):
         self.discounts = {length: discounts(tally) for length, tally in self.tallies.items()}
 
-    def _find(self, kind: str, width: int, bucket: np.ndarray, keys: np.ndarray) -> np.ndarray:
-        """The ``width`` stored values of each key, 0 where it is absent."""
-        found = np.zeros((width, len(keys)), np.int64)
-        order = np.lexsort((keys, bucket))
-        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else ():
-            name = f"{kind}-{bucket[part[0]]}"
-            if not (sizes := self.sizes.get(name)) or not sizes[0]:
+    def _find(self, words: list[np.ndarray]) -> np.ndarray:
+        """For single words, their count and places; for longer sequences, their count and the four statistics of their contexts."""
+        length = len(words)
+        bucket, keys = bucket_of(words, self.frequent, self.buckets), key_of(words)
+        found = np.zeros((2 if length == 1 else 5, len(keys)), np.int64)
+        # By bucket, and within it nearly in the order of the keys, so that searches go through the segment once.
+        bits = np.uint64(64 - self.buckets.bit_length())
+        order = np.argsort(bucket.astype(np.uint64) << bits | keys >> np.uint64(64) - bits)
+        for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+            name = f"{length}-{bucket[part[0]]}"
+            if not (sizes := self.sizes.get(name)):
+                continue
+            arrays, own = mapped(f"{self.folder}/{name}", sizes), keys[part]
+            if length == 1:
+                found[:, part] = _values(arrays, own)
                 continue
-            stored, apart, *values = mapped(f"{self.folder}/{name}", sizes)
-            got = stored[np.minimum(np.searchsorted(stored, keys[part]), len(stored) - 1)]
-            hit = got >> np.uint64(8) == keys[part] >> np.uint64(8)
-            part, low = part[hit], (got[hit] & np.uint64(255)).astype(np.int64)
-            found[:2, part] = low
-            many = part[low == 255]
-            if len(many):
-                at = np.searchsorted(apart, keys[many])
-                found[:, many] = [v[at] for v in values]
+            found[0, part] = _values(arrays[:3], own)[0]
+            stats = _values(arrays[3:], own & CONTEXT)
+            single = np.flatnonzero(stats[0] == 0)
+            count = _values(arrays[:3], own[single] & CONTEXT, CONTEXT)[0]
+            stats[:, single] = count, count == 1, count == 2, count > 2
+            found[1:, part] = stats
         return found
 
     def score(self, codes: list[np.ndarray]) -> list[tuple]:
         """(tokens, known tokens, add-one unigram score, model score) of several texts, scores in log10."""
         words = sequences(codes, self.order)
         tally, cut = self.tallies[1], self.discounts[1]
-        count, places = self._find("words", 2, bucket_of(words[-1:], self.frequent, self.buckets), key_of(words[-1:]))
+        count, places = self._find(words[-1:])
         total, vocabulary = max(1, int(tally[6])), int(tally[5])
         left = cut[1:] @ tally[[0, 1, 4]] / total if tally[6] else 1.0
         chance = np.maximum(places - cut[np.minimum(places, 3)], 0) / total + left / (vocabulary + 1)
         for length in range(2, self.order + 1):
             own, cut = words[-length:], self.discounts[length]
-            bucket, context = bucket_of(own, self.frequent, self.buckets), key_of(own[:-1])
-            counts = self._find(f"counts{length}", 1, bucket, key_of(own))[0]
-            at, shared = places_in(self.frequent, context)
-            stats = self._find(f"contexts{length}", 4, bucket, context)
+            counts, *stats = self._find(own)
+            stats = np.stack(stats)
+            at, shared = places_in(self.frequent, hash_of(own[:-1]))
             stats[:, shared] = self.frequent_stats[length][:, at[shared]]
             seen = np.maximum(stats[0], 1)
             given = np.maximum(counts - cut[np.minimum(counts, 3)], 0) / seen
@@ -289,8 +347,8 @@ class NgramModel:
         return list(zip(map(len, codes), *(s.tolist() for s in sums)))
 
 
-def frequent_contexts(texts: DataFrame, order: int) -> np.ndarray:
-    """Keys of contexts that may be frequent, from a few texts. They only decide where sequences are counted, not the counts."""
+def frequent_contexts(texts: DataFrame, order: int, size: int) -> np.ndarray:
+    """Hashes of contexts that may be frequent, from a sample of all texts. They only decide where sequences are counted, not the counts."""
 
     def top(batches):
         for pdf in batches:
@@ -298,11 +356,12 @@ def frequent_contexts(texts: DataFrame, order: int) -> np.ndarray:
                 continue
             words = sequences([codes_of(t) for t in pdf["text"]], order)
             for length in range(1, order):
-                keys, counts = np.unique(key_of(words[-1 - length : -1]), return_counts=True)
+                keys, counts = np.unique(hash_of(words[-1 - length : -1]), return_counts=True)
                 best = np.argsort(-counts, kind="stable")[:FREQUENT]
                 yield pd.DataFrame({"length": length, "key": keys[best].view(np.int64), "n": counts[best]})
 
-    found = texts.limit(FREQUENT).mapInPandas(top, "length int, key bigint, n bigint").groupBy("length", "key").agg(F.sum("n").alias("n"))
+    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(1, size)), seed=1)
+    found = materialize(sample.mapInPandas(top, "length int, key bigint, n bigint").groupBy("length", "key").agg(F.sum("n").alias("n")), "contexts")
     keys = [r["key"] for i in range(1, order) for r in found.filter(F.col("length") == i).orderBy(F.desc("n"), "key").limit(FREQUENT).collect()]
     return np.unique(np.array(keys, np.int64).view(np.uint64))
 
@@ -322,7 +381,7 @@ def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
     plain = docs.select(texts.alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    frequent = frequent_contexts(plain, order)
+    frequent = frequent_contexts(plain, order, size)
     sizes, tallies, stats, tokens = {}, {}, {}, 0
     dealt = plain.mapInPandas(_count(order, frequent, buckets), DEALT)
     for length in range(order, 0, -1):
@@ -334,7 +393,7 @@ def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
                 at, *partial = np.array(r["sizes"], np.int64).reshape(5, -1)
                 stats[length][:, at] += np.stack(partial)
                 continue
-            sizes[f"{r['kind']}{length if length > 1 else ''}-{r['bucket']}"] = list(r["sizes"])
+            sizes[f"{length}-{r['bucket']}"] = list(r["sizes"])
             tallies[length] += np.array(r["tally"] or [0] * 7, np.int64)
             tokens += r["tokens"] or 0
         dealt = parts.filter("kind = 'ends'").select("dealt", "words", "n", "places")
