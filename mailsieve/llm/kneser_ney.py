@@ -34,11 +34,12 @@ CODE = np.uint64((1 << 48) - 1)
 START, END = np.uint64(1), np.uint64(2)
 #: A stored key: 37 bits for the words before the last, 23 for the last, and 4 for a count.
 CONTEXT, NUMBER = np.uint64(2**64 - 2**27), np.uint64(15)
-FLUSH_TOKENS = 4_000_000
+FLUSH_TOKENS = 3_000_000
 SCORE_TOKENS = 1_000_000
 BUCKET_BYTES = 12_000_000  # text bytes whose sequences are merged and stored together
 SAMPLE_BYTES = 20_000_000  # text bytes in which frequent contexts are looked for
-FREQUENT = 1000
+FREQUENT = 1000  # contexts of each length
+COMMON = 50_000  # words
 ORDER = 3
 OPEN_FILES = 256  # segments that a worker keeps mapped
 KNOWN_WORDS = 1_000_000  # words whose codes a worker keeps
@@ -121,46 +122,82 @@ def merged(words: list[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, li
     return keys[new], [w[order[new]] for w in words], [np.add.reduceat(v[order], new) for v in values]
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Different numbers and the place of each among them, like bytes together, compressed. Frequent numbers come first."""
-    at, known = pd.factorize(numbers)
-    often = np.argsort(-np.bincount(at))
-    place = np.empty(len(often), np.int64)
-    place[often] = np.arange(len(often))
-    planes = lambda x, kind: x.astype(kind).view(np.uint8).reshape(len(x), -1).T.tobytes()
-    return np.array([len(known), len(at)], "<u4").tobytes() + pa.compress(planes(known[often], "<u8") + planes(place[at], "<u4"), "zstd", asbytes=True)
+def _planes(x: np.ndarray, kind: str) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on."""
+    return x.astype(kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T.tobytes()
 
 
-def _unpack(parts) -> np.ndarray:
-    out = []
-    for part in parts:
-        n, size = map(int, np.frombuffer(part, "<u4", 2))
-        raw = np.frombuffer(pa.decompress(part[8:], 8 * n + 4 * size, "zstd", asbytes=True), np.uint8)
-        known = np.ascontiguousarray(raw[: 8 * n].reshape(8, n).T).view("<u8").ravel()
-        out.append(known[np.ascontiguousarray(raw[8 * n :].reshape(4, size).T).view("<u4").ravel()])
-    return np.concatenate(out)
+def _from_planes(raw: np.ndarray, count: int, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, count).T).view(kind).ravel()
 
 
-DEALT = "dealt int, words array<binary>, n binary, places binary"
+def _pack(rows: np.ndarray, kind: str) -> bytes:
+    """Rows of numbers, like bytes together, compressed."""
+    return np.array(rows.shape, "<u4").tobytes() + pa.compress(b"".join(_planes(row, kind) for row in rows), "zstd", asbytes=True)
+
+
+def _unpack(part: bytes, kind: str) -> np.ndarray:
+    rows, size = map(int, np.frombuffer(part, "<u4", 2))
+    raw = np.frombuffer(pa.decompress(part[8:], rows * size * np.dtype(kind).itemsize, "zstd", asbytes=True), np.uint8)
+    return np.stack([_from_planes(row, size, kind) for row in np.split(raw, rows)])
+
+
+class CommonWords:
+    """Words that are numbered by their frequency once for all; the rest is listed wherever it occurs."""
+
+    def __init__(self, codes: np.ndarray):
+        self.codes, self.ranks = codes, np.argsort(codes)
+        self.ordered = codes[self.ranks]
+
+    def pack(self, words: np.ndarray) -> tuple[np.ndarray, bytes, bytes]:
+        """An order of the sequences (columns), their uncommon words, and the sequences in that order.
+
+        They are sorted by the numbers of their words, so that the first words
+        hardly change from one to the next.
+        """
+        at, known = pd.factorize(words.ravel())
+        place, common = places_in(self.ordered, known)
+        number = np.empty(len(known), np.int64)
+        number[common] = self.ranks[place[common]]
+        rest = np.flatnonzero(~common)[np.argsort(known[~common])]
+        number[rest] = len(self.codes) + np.arange(len(rest))
+        numbers, bits = number[at].reshape(words.shape), (len(self.codes) + len(rest)).bit_length()
+        if bits * len(words) <= 64:
+            whole = np.zeros(words.shape[1], np.uint64)
+            for row in numbers:
+                whole = whole << np.uint64(bits) | row.astype(np.uint64)
+            order = np.argsort(whole)
+        else:
+            order = np.lexsort(numbers[::-1])
+        listed = np.diff(known[rest], prepend=np.uint64(0))
+        return order, _pack(listed[None], "<u8"), _pack(np.diff(numbers[:, order], axis=1, prepend=0), "<i4")
+
+    def unpack(self, listed: bytes, steps: bytes) -> np.ndarray:
+        codes = np.r_[self.codes, np.cumsum(_unpack(listed, "<u8")[0])]
+        return codes[np.cumsum(_unpack(steps, "<i4"), axis=1)]
+
+
+DEALT = "dealt int, listed binary, words binary, n binary"
 PARTS = f"kind string, bucket int, sizes array<bigint>, tally array<bigint>, tokens bigint, {DEALT}"
 _COLUMNS = [c.split()[0] for c in PARTS.split(", ")]
 
 
-def _deal(words: list[np.ndarray], n: np.ndarray, places: np.ndarray, frequent: np.ndarray, buckets: int):
-    """One row for each bucket that any of the sequences belong to."""
+def _deal(words: list[np.ndarray], numbers: list[np.ndarray], common: CommonWords, frequent: np.ndarray, buckets: int):
+    """One row for each bucket that any of the sequences belong to: the sequences, and the numbers of each."""
     bucket = bucket_of(words, frequent, buckets)
     order = np.argsort(bucket.astype(np.uint16) if buckets <= 1 << 16 else bucket, kind="stable")
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-        yield int(bucket[part[0]]), [_pack(w[part]) for w in words], _pack(n[part]), _pack(places[part])
+        inner, *packed = common.pack(np.stack([w[part] for w in words]))
+        yield int(bucket[part[0]]), *packed, _pack(np.stack([n[part][inner] for n in numbers]), "<i8")
 
 
-def _count(order: int, frequent: np.ndarray, buckets: int):
+def _count(order: int, common: CommonWords, frequent: np.ndarray, buckets: int):
     """Map side: distinct sequences of about FLUSH_TOKENS tokens with their counts, dealt into buckets."""
 
     def flushed(codes):
         words = sequences(codes, order)
         _, words, (n,) = merged(words, np.ones(len(words[0]), np.int64))
-        for row in _deal(words, n, np.zeros_like(n), frequent, buckets):
+        for row in _deal(words, [n], common, frequent, buckets):
             yield pd.DataFrame([row], columns=_COLUMNS[-4:])
 
     def count(batches):
@@ -202,7 +239,7 @@ def _tally(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in range(1, 5)] + [int((counts > 2).sum()), len(counts), int(counts.sum())]
 
 
-def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, buckets: int):
+def _store(folder: str, length: int, longest: bool, common: CommonWords, frequent: np.ndarray, buckets: int):
     """Reduce side: a segment with the sequences' counts and the statistics of their contexts, and the sequences without their first word.
 
     A context with a single sequence has no statistics of its own: they follow from that sequence's count.
@@ -210,13 +247,14 @@ def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, bucket
 
     def store(pdf: pd.DataFrame) -> pd.DataFrame:
         b = int(pdf["dealt"].iloc[0])
-        numbers = [_unpack(pdf[c]).astype(np.int64) for c in ("n", "places")]
-        keys, words, (n, places) = merged([_unpack(p) for p in zip(*pdf["words"])], *numbers)
+        words = np.concatenate([common.unpack(*p) for p in zip(pdf["listed"], pdf["words"])], axis=1)
+        # Occurrences, and below the longest sequences the different words seen before.
+        keys, words, (n, *places) = merged(list(words), *np.concatenate([_unpack(p, "<i8") for p in pdf["n"]], axis=1))
+        seen = n if longest else places[0]
         none = [None] * 4
         if length == 1:
-            sizes = _write(folder, f"1-{b}", _packed(keys, n, places))
-            return pd.DataFrame([("segment", b, sizes, _tally(places), int(n.sum()), *none)], columns=_COLUMNS)
-        seen = n if longest else places
+            sizes = _write(folder, f"1-{b}", _packed(keys, n, seen))
+            return pd.DataFrame([("segment", b, sizes, _tally(seen), int(n.sum()), *none)], columns=_COLUMNS)
         new = np.flatnonzero(np.r_[True, (keys[1:] ^ keys[:-1]) & CONTEXT != 0])
         stats = np.stack([np.add.reduceat(x.astype(np.int64), new) for x in (seen, seen == 1, seen == 2, seen > 2)])
         at, shared = places_in(frequent, hash_of([w[new] for w in words[:-1]]))  # other buckets have further sequences of these
@@ -225,8 +263,8 @@ def _store(folder: str, length: int, longest: bool, frequent: np.ndarray, bucket
         rows = [("segment", b, _write(folder, f"{length}-{b}", arrays), _tally(seen), None, *none)]
         rows.append(("frequent", b, np.stack([at, *stats])[:, shared].ravel().tolist(), None, None, *none))
 
-        _, ends, (n, places) = merged(words[1:], n, np.ones(len(n), np.int64))
-        rows += [("ends", b, None, None, None, *row) for row in _deal(ends, n, places, frequent, buckets)]
+        _, ends, numbers = merged(words[1:], n, np.ones(len(n), np.int64))
+        rows += [("ends", b, None, None, None, *row) for row in _deal(ends, numbers, common, frequent, buckets)]
         return pd.DataFrame(rows, columns=_COLUMNS)
 
     return store
@@ -347,23 +385,31 @@ class NgramModel:
         return list(zip(map(len, codes), *(s.tolist() for s in sums)))
 
 
-def frequent_contexts(texts: DataFrame, order: int, size: int) -> np.ndarray:
-    """Hashes of contexts that may be frequent, from a sample of all texts. They only decide where sequences are counted, not the counts."""
+def frequent_sequences(texts: DataFrame, order: int, size: int) -> list[np.ndarray]:
+    """Codes of words that may be common, and hashes of contexts that may be frequent, from a sample of all texts.
+
+    They only decide how sequences are written and where they are counted, not the counts.
+    """
 
     def top(batches):
         for pdf in batches:
             if not len(pdf):
                 continue
             words = sequences([codes_of(t) for t in pdf["text"]], order)
-            for length in range(1, order):
-                keys, counts = np.unique(hash_of(words[-1 - length : -1]), return_counts=True)
-                best = np.argsort(-counts, kind="stable")[:FREQUENT]
+            for length in range(order):
+                keys, counts = np.unique(hash_of(words[-1 - length : -1]) if length else words[-1], return_counts=True)
+                best = np.argsort(-counts, kind="stable")[: FREQUENT if length else COMMON]
                 yield pd.DataFrame({"length": length, "key": keys[best].view(np.int64), "n": counts[best]})
 
     sample = texts.sample(min(1.0, SAMPLE_BYTES / max(1, size)), seed=1)
-    found = materialize(sample.mapInPandas(top, "length int, key bigint, n bigint").groupBy("length", "key").agg(F.sum("n").alias("n")), "contexts")
-    keys = [r["key"] for i in range(1, order) for r in found.filter(F.col("length") == i).orderBy(F.desc("n"), "key").limit(FREQUENT).collect()]
-    return np.unique(np.array(keys, np.int64).view(np.uint64))
+    found = sample.mapInPandas(top, "length int, key bigint, n bigint").groupBy("length", "key").agg(F.sum("n").alias("n"))
+    found = materialize(found, "frequent-sequences")
+
+    def best(length):
+        rows = found.filter(F.col("length") == length).orderBy(F.desc("n"), "key").limit(FREQUENT if length else COMMON)
+        return np.array([r["key"] for r in rows.collect()], np.int64).view(np.uint64)
+
+    return [best(length) for length in range(order)]
 
 
 def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
@@ -381,11 +427,12 @@ def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
     plain = docs.select(texts.alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
-    frequent = frequent_contexts(plain, order, size)
+    words, *contexts = frequent_sequences(plain, order, size)
+    common, frequent = CommonWords(words), np.unique(np.concatenate(contexts))
     sizes, tallies, stats, tokens = {}, {}, {}, 0
-    dealt = plain.mapInPandas(_count(order, frequent, buckets), DEALT)
+    dealt = plain.mapInPandas(_count(order, common, frequent, buckets), DEALT)
     for length in range(order, 0, -1):
-        store = _store(folder, length, length == order, frequent, buckets)
+        store = _store(folder, length, length == order, common, frequent, buckets)
         parts = materialize(dealt.groupBy("dealt").applyInPandas(store, PARTS), f"sequences-{length}")
         tallies[length], stats[length] = np.zeros(7, np.int64), np.zeros((4, len(frequent)), np.int64)
         for r in parts.filter("kind != 'ends'").select("kind", "bucket", "sizes", "tally", "tokens").toLocalIterator():
@@ -396,7 +443,7 @@ def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
             sizes[f"{length}-{r['bucket']}"] = list(r["sizes"])
             tallies[length] += np.array(r["tally"] or [0] * 7, np.int64)
             tokens += r["tokens"] or 0
-        dealt = parts.filter("kind = 'ends'").select("dealt", "words", "n", "places")
+        dealt = parts.filter("kind = 'ends'").select("dealt", "listed", "words", "n")
     return NgramModel(folder, order, buckets, frequent, stats, sizes, tallies, tokens)
 
 
