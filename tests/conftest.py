@@ -37,8 +37,3 @@ def small() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def one_column(spark, values, name="text", type_="string"):
-    """A DataFrame (id int, <name>) of the given values, in order."""
-    return spark.createDataFrame(list(enumerate(values)), f"id int, {name} {type_}")

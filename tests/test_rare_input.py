@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import one_column
+from rows import one_column
 from pyspark.sql import functions as F
 
 from mailsieve.functions.decode import decode_mail_text
@@ -35,7 +35,7 @@ def test_documents_without_a_quality_stay_in_corpus_and_count_as_clean(spark, od
     confusion = documents.confusion_matrix(spark, odd).groupBy("label").agg(F.sum("n").alias("n")).collect()
     spam = labelled.filter("quality = 0").count()
     assert {r["label"]: r["n"] for r in confusion} == {"Spam": spam, "Clean": n - spam}
-    assert features.labelled_corpus(features.Tables(spark, odd), with_class=False).docs.count() == n
+    assert features.labelled_corpus(features.Tables(spark, odd)).docs.count() == n
 
 
 def test_utc_day_ignores_the_session_zone(spark):

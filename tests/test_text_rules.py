@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import rules
-from conftest import one_column
+from rows import one_column
 from mailsieve.functions import html as H
 from mailsieve.functions import text as T
 
