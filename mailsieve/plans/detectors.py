@@ -7,18 +7,20 @@ scoring operators as the spam model; trigrams are cut by a zero-width
 look-ahead regular expression, so every overlapping trigram comes out of one
 JVM expression per text.
 
-Charset: byte-order marks first, then UTF-8 validity, then the share of
-bytes 0x80-0x9F, which are control characters in ISO-8859-1 but quotes,
-dashes and letters in Windows-1252.
+Charset: byte-order marks first, then UTF-8 validity, then the model of
+``functions.charset``.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve.functions.charset import guess_text
 from mailsieve.operators import bayes, evaluate
 from mailsieve.session import materialize
+from mailsieve.sources import mailstore as M
 from mailsieve.sources.tables import Tables
 
 
@@ -66,26 +68,60 @@ def detect_language_statistical(spark: SparkSession, folder: str) -> DataFrame:
     return pred.select("doc_id", F.when(F.col("known"), F.col("lang_pred")).otherwise(F.lit("unknown")).alias("lang_code"))
 
 
-def charset_guess(content) -> Column:
-    """``struct<charset, high_bytes, c1_bytes>`` guessed from the bytes."""
-    b = F.col(content) if isinstance(content, str) else content
-    head = F.hex(F.substring(b, 1, 3))
-    latin = F.decode(b, "ISO-8859-1")
-    high = F.regexp_count(latin, F.lit("[\\x{80}-\\x{FF}]"))
-    c1 = F.regexp_count(latin, F.lit("[\\x{80}-\\x{9F}]"))
+def detect_charset_statistical(spark: SparkSession, folder: str) -> DataFrame:
+    """path, charset, high_bytes (beyond ASCII) and c1_bytes (0x80-0x9F) of every mail file."""
+    content, head = F.col("content"), F.hex(F.substring("content", 1, 3))
+    latin = F.decode(content, "ISO-8859-1")
+    high, c1 = (F.regexp_count(latin, F.lit(r)).cast("bigint") for r in ("[\\x{80}-\\x{FF}]", "[\\x{80}-\\x{9F}]"))
+    files = Tables(spark, folder).mail_files.select(
+        "path", head.alias("head"), high.alias("high_bytes"), c1.alias("c1_bytes"), guess_text(spark, content)["charset"].alias("guess")
+    )
     charset = (
-        F.when(head.startswith("FFFE"), F.lit("utf-16le"))
-        .when(head.startswith("FEFF"), F.lit("utf-16be"))
-        .when(head == "EFBBBF", F.lit("utf-8-sig"))
-        .when(high == 0, F.lit("ascii"))
-        .when(F.is_valid_utf8(b), F.lit("utf-8"))
-        .when(c1 > 0, F.lit("windows-1252"))
-        .otherwise(F.lit("iso-8859-1"))
+        F.when(F.col("head").startswith("FFFE"), F.lit("utf-16le"))
+        .when(F.col("head").startswith("FEFF"), F.lit("utf-16be"))
+        .when(F.col("head") == "EFBBBF", F.lit("utf-8-sig"))
+        .when(F.col("high_bytes") == 0, F.lit("ascii"))
+        .otherwise(F.col("guess"))
+    )
+    return files.select("path", charset.alias("charset"), "high_bytes", "c1_bytes")
+
+
+LEGACY_CHARSETS = ("windows-1251", "koi8-r", "iso-8859-1")
+
+
+def in_charsets(texts: DataFrame, charsets=LEGACY_CHARSETS, least_bytes: int = 200) -> DataFrame:
+    """charset, text, content: each ``text`` written in every encoding that has all its characters, short results left out."""
+
+    def write(batches):
+        for pdf in batches:
+            rows = []
+            for text in pdf["text"]:
+                for charset in charsets:
+                    try:
+                        content = text.encode(charset)
+                    except UnicodeEncodeError:
+                        continue
+                    if len(content) >= least_bytes:
+                        rows.append((charset, text, content))
+            yield pd.DataFrame(rows, columns=["charset", "text", "content"])
+
+    return texts.select("text").mapInPandas(write, "charset string, text string, content binary")
+
+
+def legacy_charset_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the store's own mail is read back rightly after it was written in older encodings.
+
+    Takes the UTF-8 mails with at least ten letters beyond ASCII. One row for
+    each encoding: n_files written, n_right read back unchanged, their share.
+    """
+    mails = M.with_text(Tables(spark, folder).mail_files.select("content")).where("encoding = 'utf-8'")
+    lettered = mails.where(F.regexp_count("text", F.lit(r"[\p{L}&&[^\x00-\x7F]]")) >= 10)
+    written = in_charsets(lettered)
+    read = written.select("charset", (guess_text(spark, F.col("content"))["text"] == F.col("text")).alias("right"))
+    counts = read.groupBy("charset").agg(F.count("*").alias("n_files"), F.count_if("right").alias("n_right"))
+    every = spark.createDataFrame([(c,) for c in LEGACY_CHARSETS], "encoding string")
+    n = F.coalesce("n_files", F.lit(0))
+    return every.join(counts, F.col("encoding") == F.col("charset"), "left").select(
+        "encoding", n.alias("n_files"), F.coalesce("n_right", F.lit(0)).alias("n_right"),
+        F.when(n > 0, F.col("n_right") / n).alias("share"),
     )
-    return F.struct(charset.alias("charset"), high.cast("bigint").alias("high_bytes"), c1.cast("bigint").alias("c1_bytes"))
-
-
-def detect_charset_statistical(spark: SparkSession, folder: str) -> DataFrame:
-    """path, charset, high_bytes, c1_bytes of every mail file."""
-    f = Tables(spark, folder).mail_files.select("path", charset_guess("content").alias("g"))
-    return f.select("path", "g.charset", "g.high_bytes", "g.c1_bytes")

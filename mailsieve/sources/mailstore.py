@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsieve.functions.charset import guess_text
 from mailsieve.functions.decode import decode_mail_text, decode_utf8_lossy
 
 
@@ -87,12 +88,15 @@ def inbox(files: DataFrame, root: str) -> DataFrame:
     )
 
 
-def with_text(files: DataFrame, text_col: str = "text", encoding_col: str | None = "encoding") -> DataFrame:
-    """Add the decoded text (byte-order marks honoured, single-byte fallback)."""
-    d = files.withColumn("_decoded", decode_mail_text("content"))
+def with_text(files: DataFrame, text_col: str = "text", encoding_col: str | None = "encoding",
+              guess: bool = False) -> DataFrame:
+    """Add the decoded text: byte-order marks honoured, UTF-8 if valid, else ISO-8859-1, or with ``guess``
+    the encoding that the bytes look like (``functions.charset``)."""
+    decoded = guess_text(files.sparkSession, F.col("content")) if guess else decode_mail_text("content")
+    d = files.withColumn("_decoded", decoded)
     d = d.withColumn(text_col, F.col("_decoded.text"))
     if encoding_col:
-        d = d.withColumn(encoding_col, F.col("_decoded.encoding"))
+        d = d.withColumn(encoding_col, F.col("_decoded")["charset" if guess else "encoding"])
     return d.drop("_decoded")
 
 
