@@ -27,6 +27,9 @@ from mailsieve.operators.cleaners import svc_terms
 from mailsieve.session import bounded_rows
 
 DEFAULT_MAX_FEATURES = 5000
+#: Rows of term counts from which on rare terms are looked for and left out first, and hashed groups of terms for that.
+MANY_COUNTS = 50_000_000
+TERM_GROUPS = 1_000_000
 
 
 def term_counts(docs: DataFrame, id_col: str = "doc_id", clean_col: str = "clean_text") -> DataFrame:
@@ -34,8 +37,29 @@ def term_counts(docs: DataFrame, id_col: str = "doc_id", clean_col: str = "clean
     return document_term_counts(docs.select(id_col, svc_terms(F.col(clean_col)).alias("_terms")), id_col, "_terms")
 
 
+def without_rare_terms(tf: DataFrame, k: int) -> DataFrame:
+    """``tf`` without most of the terms that cannot be among the k most frequent ones; none of those is lost.
+
+    Any k terms prove a lower bound: the k-th largest total is at least the
+    smallest of theirs. Those of a sample are usually close to the best. Terms
+    are also summed in hashed groups, of which there are few, and no total is
+    larger than that of its group. So terms of groups below the bound go, before
+    any of them is shuffled.
+    """
+    group = F.pmod(F.xxhash64("term"), F.lit(TERM_GROUPS))
+    likely = tf.sample(1 / 16, seed=1).groupBy("term").agg(F.sum("tf").alias("n")).orderBy(F.desc("n")).limit(k)
+    known = tf.join(F.broadcast(likely.select("term")), "term").groupBy("term").agg(F.sum("tf").alias("n"))
+    found, bound = known.agg(F.count("*"), F.min("n")).first()
+    if found < k:
+        return tf
+    heavy = tf.groupBy(group.alias("_group")).agg(F.sum("tf").alias("n")).where(F.col("n") >= bound).select("_group")
+    return tf.withColumn("_group", group).join(heavy, "_group", "left_semi").drop("_group")
+
+
 def top_terms(tf: DataFrame, k: int = DEFAULT_MAX_FEATURES) -> DataFrame:
     """term, total, rank of the k terms with the largest total count (ties: term ascending)."""
+    if tf.count() > MANY_COUNTS:
+        tf = without_rare_terms(tf, k)
     totals = tf.groupBy("term").agg(F.sum("tf").cast("bigint").alias("total"))
     top = totals.orderBy(F.desc("total"), F.asc("term")).limit(k)
     # At most k rows: numbering them in one partition is bounded work.

@@ -19,6 +19,7 @@ from mailsieve.operators import classifiers as C
 from mailsieve.operators import evaluate, language
 from mailsieve.operators import tfidf as TF
 from mailsieve.operators.cleaners import svc_terms, with_svc_clean_text
+from mailsieve.operators.hinge import Task, fit_hinge, fit_hinges
 from mailsieve.functions.text import exploded
 from mailsieve.session import materialize, scratch_path
 from mailsieve.sources.tables import Tables
@@ -48,6 +49,10 @@ class Corpus:
         """The corpus restricted to the ids of ``ids`` (a one-column DataFrame)."""
         return Corpus(self.docs.join(ids, self.id_col, "left_semi"), self.tf.join(ids, self.id_col, "left_semi"), self.id_col)
 
+    def with_class(self) -> "Corpus":
+        """The documents whose class is known, as fits and tests need them; the others count for vocabulary and idf only."""
+        return self.subset(self.docs.where(F.col("label").isNotNull()).select(self.id_col))
+
     def n_docs(self):
         return self.docs.select(F.count("*")).scalar()
 
@@ -85,10 +90,9 @@ def svc_cleaned(documents: DataFrame, labels: DataFrame | None, stop_words: Data
     return with_svc_clean_text(d, language.StopLists.from_table(stop_words))
 
 
-def labelled_corpus(t: Tables, with_class: bool = True) -> Corpus:
-    """The documents of the labels table; with ``with_class`` only those whose quality is known, as fits need it."""
-    labels = t.labels.where(F.col("quality").isin(0, 1)) if with_class else t.labels
-    return Corpus.build(svc_cleaned(t.documents, labels, t.stop_words))
+def labelled_corpus(t: Tables) -> Corpus:
+    """The documents of the labels table; those without a known quality have a null label."""
+    return Corpus.build(svc_cleaned(t.documents, t.labels, t.stop_words))
 
 
 # ---------------------------------------------------------------- TF-IDF tables
@@ -101,23 +105,23 @@ def tfidf_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def tfidf_vocab(spark: SparkSession, folder: str) -> DataFrame:
     """The 5000 most frequent terms of the labelled documents."""
-    return TF.top_terms(labelled_corpus(Tables(spark, folder), with_class=False).tf, TF.DEFAULT_MAX_FEATURES)
+    return TF.top_terms(labelled_corpus(Tables(spark, folder)).tf, TF.DEFAULT_MAX_FEATURES)
 
 
 def tfidf_idf(spark: SparkSession, folder: str) -> DataFrame:
     """Document frequency and smoothed idf of every vocabulary term."""
-    return Features.fit(labelled_corpus(Tables(spark, folder), with_class=False)).idf
+    return Features.fit(labelled_corpus(Tables(spark, folder))).idf
 
 
 def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Unit-length TF-IDF weights of the labelled documents."""
-    c = labelled_corpus(Tables(spark, folder), with_class=False)
+    c = labelled_corpus(Tables(spark, folder))
     return Features.fit(c).vectors(c)
 
 
 def svm_gamma(spark: SparkSession, folder: str) -> DataFrame:
     """Kernel widths 'scale' and 'auto' over the labelled TF-IDF matrix."""
-    c = labelled_corpus(Tables(spark, folder), with_class=False)
+    c = labelled_corpus(Tables(spark, folder))
     f = Features.fit(c)
     return TF.gamma_stats(f.vectors(c), c.n_docs(), f.vocab.select(F.count("*")).scalar())
 
@@ -125,7 +129,7 @@ def svm_gamma(spark: SparkSession, folder: str) -> DataFrame:
 def mnb_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial naive Bayes tables on TF-IDF weights for alpha 0.1, 0.5 and 1.0."""
     c = labelled_corpus(Tables(spark, folder))
-    f = Features.fit(c)
+    f, c = Features.fit(c), c.with_class()
     terms, classes = TF.mnb_fit(f.vectors(c), c.docs.select("doc_id", "label"), f.vocab, ALPHAS)
     return terms.join(classes, "label").select("alpha", "label", "term", "log_prob", "log_prior")
 
@@ -153,7 +157,7 @@ def _heldout_rows(df: DataFrame, k: int = N_FOLDS) -> DataFrame:
 def grid_search_mnb(spark: SparkSession, folder: str) -> DataFrame:
     """3-fold accuracy of TF-IDF naive Bayes per alpha, and the winning alpha."""
     c = labelled_corpus(Tables(spark, folder))
-    f = Features.fit(c)
+    f, c = Features.fit(c), c.with_class()
     vectors = f.vectors(c)
     folds = evaluate.stratified_folds(c.docs.select("doc_id", "label"), "label")
     folds = materialize(folds, "folds")
@@ -176,22 +180,20 @@ def grid_search_mnb(spark: SparkSession, folder: str) -> DataFrame:
 def max_features_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of TF-IDF naive Bayes (alpha 1) for vocabulary caps 4000 to 10000.
 
-    Test rows: doc_id divisible by 5. The transform and predict time of each
-    cap is measured and written next to the results (table under the
+    Test rows are those of ``train_test_split``. The transform and predict time
+    of each cap is measured and written next to the results (table under the
     checkpoint root), outside the returned columns.
     """
-    c = labelled_corpus(Tables(spark, folder))
-    is_test = (F.col("doc_id") % 5) == 0
-    train_ids = c.docs.where(~is_test).select("doc_id")
-    test_ids = c.docs.where(is_test).select("doc_id")
-    train, test = c.subset(train_ids), c.subset(test_ids)
+    t = Tables(spark, folder)
+    train, test = _split_corpus(labelled_corpus(t), t.labels)
+    known = materialize(train.with_class().docs.select("doc_id", "label"), "sweep-classes")
     ranked = materialize(TF.top_terms(train.tf, max(SWEEP_SIZES)), "sweep-terms")
     n_train = train.n_docs()
     results, timings = [], []
     for k in SWEEP_SIZES:
         vocab = ranked.where(F.col("rank") <= k)
         idf = TF.idf_table(train.tf, vocab, n_train)
-        terms, classes = TF.mnb_fit(TF.unit_vectors(train.tf, idf), train.docs.select("doc_id", "label"), vocab, (1.0,))
+        terms, classes = TF.mnb_fit(TF.unit_vectors(train.tf, idf), known, vocab, (1.0,))
         started = time.perf_counter()
         pred = TF.mnb_predict(TF.unit_vectors(test.tf, idf), test.docs.select("doc_id"), terms, classes)
         acc = pred.join(test.docs.select("doc_id", "label"), "doc_id").agg(
@@ -230,10 +232,8 @@ def hinge_rows(f: Features, corpus: Corpus) -> DataFrame:
 
 def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
     """Hinge-loss linear SVM (C = 1) on the labelled TF-IDF vectors: weight per term, bias as term null."""
-    from mailsieve.operators.hinge import fit_hinge
-
     c = labelled_corpus(Tables(spark, folder))
-    f = Features.fit(c)
+    f, c = Features.fit(c), c.with_class()
     rows = materialize(hinge_rows(f, c), "hinge-rows")
     terms = TF.Vectorizer.from_tables(f.vocab, f.idf).terms
     fit = fit_hinge(rows, len(terms), 1.0)
@@ -243,11 +243,11 @@ def linear_svm(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _split_corpus(c: Corpus, labels: DataFrame) -> tuple:
-    """Training and test documents, by the split of the whole labels table."""
+    """Training documents, and test documents with a known class, by the split of the whole labels table."""
     split = materialize(evaluate.train_test_split(labels.select("doc_id")), "split")
     train = c.subset(split.where(~F.col("is_test")).select("doc_id"))
     test = c.subset(split.where(F.col("is_test")).select("doc_id"))
-    return train, test
+    return train, test.with_class()
 
 
 def gamma_scale(features: Features, corpus: Corpus) -> float:
@@ -259,7 +259,7 @@ def rbf_svm(spark: SparkSession, folder: str) -> DataFrame:
     """RBF support-vector classifier (C = 1, gamma 'scale') fitted on train rows; test predictions."""
     t = Tables(spark, folder)
     train, test = _split_corpus(labelled_corpus(t), t.labels)
-    f = Features.fit(train)
+    f, train = Features.fit(train), train.with_class()
     gamma = gamma_scale(f, train)
     n_in = f.vocab.count()
     model = C.RbfSvm.fit(f.ml(train), n_in, gamma, 1.0, exact=True)
@@ -271,7 +271,7 @@ def random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest (100 trees, unlimited depth, seed 42) fitted on train rows; test predictions."""
     t = Tables(spark, folder)
     train, test = _split_corpus(labelled_corpus(t), t.labels)
-    f = Features.fit(train)
+    f, train = Features.fit(train), train.with_class()
     model = C.forest(100, None, 1).fit(f.ml(train))
     out = model.transform(C.vote_share(model, f.ml(test), output_col="p_spam"))
     return out.select(
@@ -289,27 +289,32 @@ def _fold_frames(c: Corpus, f: Features) -> tuple:
 SVM_GRID = [(cv, kernel, gamma) for cv in (0.1, 1.0, 10.0) for kernel, gamma in (("linear", ""), ("rbf", "scale"), ("rbf", "auto"))]
 
 
-def svm_grid_scores(data: DataFrame, gamma_of, n_in: int, grid=SVM_GRID, parallelism: int = 4) -> list:
-    """Mean fold accuracy per (C, kernel, gamma); ``gamma_of(fold)`` is the 'scale' gamma of the rows outside the fold."""
-    gammas = {h: gamma_of(h) for h in range(N_FOLDS)}
-
-    def task(setting, h):
-        def run():
-            cv, kernel, gname = setting
-            train = data.where(F.col("fold") != h)
-            test = data.where(F.col("fold") == h)
-            if kernel == "linear":
-                model = C.fit_linear(train, cv, max_iter=C.SEARCH_ITER)
-                pred = model.transform(test)
-            else:
-                gamma = gammas[h] if gname == "scale" else 1.0 / n_in
-                pred = C.RbfSvm.fit(train, n_in, gamma, cv).transform(test)
-            return C.accuracy_of(pred)
-        return run
+def svm_grid_scores(data: DataFrame, gamma_of, n_in: int, grid=SVM_GRID) -> list:
+    """Mean fold accuracy per (C, kernel, gamma); ``gamma_of(fold)`` is the 'scale' gamma of the rows outside the fold.
 
-    tasks = [task(s, h) for s in grid for h in range(N_FOLDS)]
-    accs = C.run_parallel(tasks, parallelism)
-    return [(s, sum(accs[i * N_FOLDS:(i + 1) * N_FOLDS]) / N_FOLDS) for i, s in enumerate(grid)]
+    Settings that share their features are fitted together, all folds in the
+    same passes: one group for the linear kernel, one for gamma 'auto', and one
+    for each fold's own 'scale' gamma.
+    """
+    y, features = (2 * F.col("label") - 1).cast("double").alias("y"), F.col("features")
+    folds = list(range(N_FOLDS))
+    scored = {}
+
+    def fit(column, n_features, settings, left_out, **limits):
+        tasks = [(s, h) for s in settings for h in left_out]
+        if tasks:
+            rows = materialize(data.select(y, "fold", column), "grid-rows")
+            rows = rows if "dense" in rows.columns else rows.select("y", "fold", "parts.*")
+            fits = fit_hinges(rows, n_features, [Task(s[0], h) for s, h in tasks], **limits)
+            scored.update(zip(tasks, (f.accuracy or 0.0 for f in fits)))
+
+    of = lambda kernel, gamma: [s for s in grid if s[1:] == (kernel, gamma)]
+    fit(C.sparse_parts(features).alias("parts"), n_in, of("linear", ""), folds, deltas=C.KERNEL_DELTAS, rtol=C.KERNEL_RTOL)
+    kernels = [(1.0 / n_in, of("rbf", "auto"), folds), *((gamma_of(h), of("rbf", "scale"), [h]) for h in folds)]
+    for gamma, settings, left_out in kernels:
+        rff = C.RandomFourierFeatures(n_in, gamma)
+        fit(rff.packed(features).alias("dense"), rff.dim, settings, left_out, deltas=C.KERNEL_DELTAS, rtol=C.KERNEL_RTOL)
+    return [(s, sum(scored[s, h] for h in folds) / N_FOLDS) for s in grid]
 
 
 def _first_best(scored: list) -> int:
@@ -323,7 +328,7 @@ def _first_best(scored: list) -> int:
 def grid_search_svm(spark: SparkSession, folder: str) -> DataFrame:
     """3-fold grid search of linear and RBF support-vector classifiers."""
     c = labelled_corpus(Tables(spark, folder))
-    f = Features.fit(c)
+    f, c = Features.fit(c), c.with_class()
     data = _fold_frames(c, f)
     n_in = f.vocab.count()
     vectors = f.vectors(c)
@@ -345,27 +350,27 @@ FOREST_GRID = [(n, d, split, leaf) for d in (None, 10, 20) for leaf in (1, 2) fo
 
 
 def forest_grid_scores(data: DataFrame, grid=FOREST_GRID, parallelism: int = 4) -> list:
-    """Mean fold accuracy per forest setting. Spark has no minimum split size, so
-    settings that differ only in it share one fit."""
-    distinct = sorted({(n, d, leaf) for n, d, _, leaf in grid}, key=lambda x: (x[1] is not None, x[1] or 0, x[2], x[0]))
+    """Mean fold accuracy per forest setting. Settings that differ only in their minimum split size share the grown
+    forest, which is pruned for each of them."""
+    grown = sorted({(n, d, leaf) for n, d, _, leaf in grid}, key=lambda x: (x[1] is not None, x[1] or 0, x[2], x[0]))
+    splits = sorted({s[2] for s in grid})
 
-    def task(key, h):
+    def task(n, d, leaf, h):
         def run():
-            n, d, leaf = key
             model = C.forest(n, d, leaf).fit(data.where(F.col("fold") != h))
-            return C.accuracy_of(model.transform(data.where(F.col("fold") == h)))
+            test = data.where(F.col("fold") == h)
+            return {s: C.accuracy_of(C.with_min_split(data.sparkSession, model, s).transform(test)) for s in splits}
         return run
 
-    tasks = [task(k, h) for k in distinct for h in range(N_FOLDS)]
-    accs = C.run_parallel(tasks, parallelism)
-    mean = {k: sum(accs[i * N_FOLDS:(i + 1) * N_FOLDS]) / N_FOLDS for i, k in enumerate(distinct)}
-    return [(s, mean[(s[0], s[1], s[3])]) for s in grid]
+    keys = [(*key, h) for key in grown for h in range(N_FOLDS)]
+    accs = dict(zip(keys, C.run_parallel([task(*k) for k in keys], parallelism)))
+    return [(s, sum(accs[s[0], s[1], s[3], h][s[2]] for h in range(N_FOLDS)) / N_FOLDS) for s in grid]
 
 
 def grid_search_forest(spark: SparkSession, folder: str) -> DataFrame:
     """3-fold grid search of random forests over trees, depth, split and leaf size."""
     c = labelled_corpus(Tables(spark, folder))
-    f = Features.fit(c)
+    f, c = Features.fit(c), c.with_class()
     scored = forest_grid_scores(_fold_frames(c, f))
     best = _first_best(scored)
     rows = [(n, d, split, leaf, float(acc), i == best) for i, ((n, d, split, leaf), acc) in enumerate(scored)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import svm_exact as ref
 from mailsieve.operators import classifiers as C
+from mailsieve.operators import hinge
 from mailsieve.plans import features as FE
 from mailsieve.sources.tables import Tables
 
@@ -165,3 +166,45 @@ def test_vote_share_counts_the_trees(separable):
     model = C.forest(7, 3, 1).fit(train)
     rows = C.vote_share(model, test).select("features", "share").collect()
     assert all(abs(r["share"] - sum(t.predict(r["features"]) for t in model.trees) / 7) < 1e-12 for r in rows)
+
+
+def test_fits_side_by_side_equal_single_ones(spark, separable):
+    """Each task gets what a fit of its own on the rows outside its fold finds, and the accuracy on the others."""
+    train, _ = separable
+    parts = train.select((2 * F.col("label") - 1).alias("y"), (F.col("id") % 3).cast("int").alias("fold"), C.sparse_parts(F.col("features")).alias("p"))
+    rows = parts.select("y", "fold", "p.*").cache()
+    tasks = [hinge.Task(c, fold) for c in (0.1, 10.0) for fold in (0, 2, None)]
+    data = rows.collect()
+    for task, fit in zip(tasks, hinge.fit_hinges(rows, 60, tasks)):
+        own = rows.where(F.col("fold") != task.fold) if task.fold is not None else rows
+        single = hinge.fit_hinge(own, 60, task.c)
+        assert abs(fit.objective - single.objective) < 1e-4 * single.objective
+        out = [(r["y"], sum(fit.weights[i] * v for i, v in zip(r["idx"], r["val"])) + fit.bias) for r in data if r["fold"] == task.fold]
+        assert fit.accuracy == (sum((d > 0) == (y > 0) for y, d in out) / len(out) if out else None)
+
+
+def test_no_small_node_is_split(spark, separable):
+    train, test = separable
+    noisy = train.withColumn("label", F.when(F.col("id") % 7 == 0, 1 - F.col("label")).otherwise(F.col("label")))
+    grown = C.forest(10, None, 1).fit(noisy)
+    kept = C.with_min_split(spark, grown, 2)
+    pruned = C.with_min_split(spark, grown, 15)
+    of = lambda m: [(r["id"], r["prediction"], r["probability"]) for r in m.transform(test).orderBy("id").collect()]
+    assert of(kept) == of(grown) and of(pruned) != of(grown)
+    assert [t.numNodes for t in kept.trees] == [t.numNodes for t in grown.trees]
+
+    def inner(node):
+        return [] if node.subtreeDepth() == 0 else [node, *inner(node.leftChild()), *inner(node.rightChild())]
+
+    for before, after in zip(grown.trees, pruned.trees):
+        splits = inner(after._java_obj.rootNode())
+        assert splits and all(n.impurityStats().rawCount() >= 15 for n in splits)
+        assert len(splits) == sum(n.impurityStats().rawCount() >= 15 for n in inner(before._java_obj.rootNode()))
+
+
+def test_grid_tells_minimum_split_sizes_apart(separable):
+    train, _ = separable
+    data = train.withColumn("fold", (F.col("id") % 3).cast("int")).withColumn("label", F.when(F.col("id") % 5 == 0, 1 - F.col("label")).otherwise(F.col("label")))
+    grid = [(5, None, 2, 1), (5, None, 60, 1), (5, 3, 2, 2)]
+    scores = dict(FE.forest_grid_scores(data.cache(), grid))
+    assert list(scores) == grid and scores[grid[0]] != scores[grid[1]]
