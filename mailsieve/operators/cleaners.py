@@ -28,7 +28,7 @@ from mailsieve.functions.text import (
     remove_urls,
     split_words,
 )
-from mailsieve.operators.language import StopLists
+from mailsieve.operators.language import StopLists, StopTable
 
 
 def _text(c) -> Column:
@@ -50,23 +50,23 @@ def nb_score_tokens(text) -> Column:
     return word_tokens(markup_to_words(text))
 
 
-def with_nb_train_tokens(df: DataFrame, lists: StopLists, text_col: str = "text",
+def with_nb_train_tokens(df: DataFrame, lists: StopLists | StopTable, text_col: str = "text",
                          out: str = "tokens", list_col: str = "list_name") -> DataFrame:
     """Add the training tokens and the voted stop list of ``text_col``."""
     df = df.withColumn("_nb_text", markup_to_words(text_col))
     df = lists.with_vote(df, F.col("_nb_text"), list_col=list_col, hits_col="_nb_hits")
-    kept = F.array_join(lists.remove(split_words("_nb_text"), F.col(list_col)), " ")
-    return df.withColumn(out, word_tokens(kept)).drop("_nb_text", "_nb_hits")
+    df = lists.with_kept_words(df, split_words("_nb_text"), list_col, "_nb_kept")
+    return df.withColumn(out, word_tokens("_nb_kept")).drop("_nb_text", "_nb_hits", "_nb_kept")
 
 
-def with_svc_clean_text(df: DataFrame, lists: StopLists, text_col: str = "text", out: str = "clean_text") -> DataFrame:
+def with_svc_clean_text(df: DataFrame, lists: StopLists | StopTable, text_col: str = "text", out: str = "clean_text") -> DataFrame:
     """Add the support-vector clean text of ``text_col``."""
     t = _text(text_col)
     t = F.when(has_angle_brackets(t), html_to_text_glued(t)).otherwise(t)
     df = df.withColumn("_svc_text", remove_punctuation(remove_numbers(remove_emails(remove_urls(lower(t))))))
     df = lists.with_vote(df, F.col("_svc_text"), list_col="_svc_list", hits_col="_svc_hits")
-    clean = F.array_join(lists.remove(split_words("_svc_text"), F.col("_svc_list")), " ")
-    return df.withColumn(out, clean).drop("_svc_text", "_svc_list", "_svc_hits")
+    df = lists.with_kept_words(df, split_words("_svc_text"), "_svc_list", "_svc_clean")
+    return df.withColumn(out, F.col("_svc_clean")).drop("_svc_text", "_svc_list", "_svc_hits", "_svc_clean")
 
 
 def svc_terms(clean_text) -> Column:

@@ -5,8 +5,8 @@ words it uses most (ties and zero hits mean "no list"). Stop lists are small
 and bounded, so they are held inside the plan as literal sets: Spark turns a
 long ``IN`` list into a hash set, the vote and the removal run per row inside
 the scan stage, and no token is exploded or shuffled. The size of the lists is
-checked before they are embedded (``StopLists.MAX_WORDS``); larger lists go
-through ``detect_language_by_join`` instead, a broadcast-free equi-join plan.
+checked before they are embedded (``StopLists.MAX_WORDS``); larger ones become
+a ``StopTable``, which does the same by joins of words with the table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailsieve.functions.text import exploded, split_words
-from mailsieve.session import bounded_rows
+from mailsieve.session import materialize
 
 
 def stopword_table(stop_words: DataFrame) -> DataFrame:
@@ -41,9 +41,12 @@ class StopLists:
     MAX_WORDS = 200_000
 
     @classmethod
-    def from_table(cls, stop_words: DataFrame) -> "StopLists":
+    def from_table(cls, stop_words: DataFrame) -> "StopLists | StopTable":
+        """The lists of a table (list_name, word), in the form that suits their size."""
         table = stop_words.select("list_name", F.lower("word").alias("word")).distinct()
-        rows = bounded_rows(table, cls.MAX_WORDS, "stop word table")
+        rows = table.limit(cls.MAX_WORDS + 1).collect()
+        if len(rows) > cls.MAX_WORDS:
+            return StopTable(materialize(table, "stop-words"))
         lists: dict = {}
         for r in rows:
             lists.setdefault(r["list_name"], set()).add(r["word"])
@@ -88,6 +91,46 @@ class StopLists:
             expr = F.when(list_name == name, kept) if expr is None else expr.when(list_name == name, kept)
         return tokens if expr is None else expr.otherwise(tokens)
 
+    def with_kept_words(self, df: DataFrame, tokens: Column, list_col: str, out: str) -> DataFrame:
+        """Add ``out``: the tokens that ``remove`` keeps, joined by blanks."""
+        return df.withColumn(out, F.array_join(self.remove(tokens, F.col(list_col)), " "))
+
+
+@dataclass(frozen=True)
+class StopTable:
+    """Stop lists of any size, as a stored table of distinct (list_name, lower-case word).
+
+    Words of the texts are joined with the table, so it is neither collected nor
+    embedded. Rows are numbered in a stored copy, which keeps the words of each
+    text together and in order.
+    """
+
+    table: DataFrame
+
+    def _numbered(self, df: DataFrame, **columns: Column) -> DataFrame:
+        return materialize(df.withColumns({"_row": F.monotonically_increasing_id(), **columns}), "numbered-texts")
+
+    def with_vote(self, df: DataFrame, text: Column, list_col: str = "list_name", hits_col: str = "hits") -> DataFrame:
+        """The vote of ``StopLists.with_vote``."""
+        rows = self._numbered(df, _words=split_words(F.lower(text)))
+        words = exploded(rows, "_row", "_words", "word").groupBy("_row", "word").agg(F.count("*").alias("n"))
+        hits = words.join(self.table, "word").groupBy("_row", "list_name").agg(F.sum("n").alias("n"))
+        # The best count, and the lists that reach it: at most one for each list.
+        lists = hits.groupBy("_row").agg(F.collect_list(F.struct("n", "list_name")).alias("lists"))
+        best = F.array_max("lists.n")
+        top = lists.select("_row", best.alias("n"), F.filter("lists", lambda v: v["n"] == best).alias("top")).where(F.size("top") == 1)
+        found = top.select("_row", F.col("top")[0]["list_name"].alias(list_col), F.col("n").alias("_hits"))
+        return rows.join(found, "_row", "left").withColumn(hits_col, F.coalesce("_hits", F.lit(0))).drop("_row", "_words", "_hits")
+
+    def with_kept_words(self, df: DataFrame, tokens: Column, list_col: str, out: str) -> DataFrame:
+        """The words of ``StopLists.with_kept_words``."""
+        rows = self._numbered(df, _words=tokens)
+        words = rows.select("_row", F.col(list_col).alias("_list"), F.posexplode("_words").alias("pos", "token"))
+        listed = (F.col("_list") == F.col("list_name")) & (F.lower("token") == F.col("word"))
+        kept = words.join(self.table, listed, "left_anti").groupBy("_row").agg(F.collect_list(F.struct("pos", "token")).alias("_places"))
+        text = F.array_join(F.array_sort("_places")["token"], " ")
+        return rows.join(kept, "_row", "left").withColumn(out, F.coalesce(text, F.lit(""))).drop("_row", "_words", "_places")
+
 
 def lang_name(documents: DataFrame, language_names: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each document's stop-list name from its language code, and whether that list exists."""
@@ -115,12 +158,9 @@ def remove_stopwords(documents: DataFrame, language_names: DataFrame, lists: Sto
     names = language_names.select(F.col("lang_code").alias("lang"), "list_name")
     d = documents.select("doc_id", "lang", "text").join(names, "lang", "left")
     tokens = split_words(F.coalesce("text", F.lit("")))
-    kept = lists.remove(tokens, F.col("list_name"))
-    return d.select(
-        "doc_id",
-        F.array_join(kept, " ").alias("text"),
-        (F.size(tokens) - F.size(kept)).cast("bigint").alias("n_removed"),
-    )
+    d = lists.with_kept_words(d, tokens, "list_name", "_kept")
+    n_kept = F.when(F.col("_kept") == "", 0).otherwise(F.regexp_count("_kept", F.lit(" ")) + 1)
+    return d.select("doc_id", F.col("_kept").alias("text"), (F.size(tokens) - n_kept).cast("bigint").alias("n_removed"))
 
 
 def language_vote_accuracy(documents: DataFrame, language_names: DataFrame, stop_words: DataFrame,
@@ -137,30 +177,3 @@ def language_vote_accuracy(documents: DataFrame, language_names: DataFrame, stop
         F.sum(F.when(~right & F.col("found").isNotNull(), 1).otherwise(0)).cast("bigint").alias("n_wrong"),
     )
 
-
-def detect_language_by_join(documents: DataFrame, stop_table: DataFrame, text_col: str = "text") -> DataFrame:
-    """The stop-list vote for stop tables too large to embed in the plan.
-
-    Tokens are exploded with their position, matched to the stop table by an
-    equi-join, and counted per (document, list); each document's best list
-    is picked by a second aggregation. Same output as ``detect_language``.
-    """
-    tokens = exploded(documents, "doc_id", split_words(F.lower(F.coalesce(F.col(text_col), F.lit("")))), "word")
-    hits = (
-        tokens.join(stop_table.select("list_name", "word").distinct(), "word")
-        .groupBy("doc_id", "list_name").agg(F.count("*").alias("hits"))
-    )
-    best = hits.groupBy("doc_id").agg(F.max("hits").alias("best"))
-    ties = (
-        hits.join(best, "doc_id").where(F.col("hits") == F.col("best"))
-        .groupBy("doc_id").agg(F.count("*").alias("n_best"), F.min("list_name").alias("only"), F.max("best").alias("best"))
-    )
-    return (
-        documents.select("doc_id")
-        .join(ties, "doc_id", "left")
-        .select(
-            "doc_id",
-            F.when(F.col("n_best") == 1, F.col("only")).alias("list_name"),
-            F.when(F.col("n_best") == 1, F.col("best")).otherwise(F.lit(0)).cast("bigint").alias("hits"),
-        )
-    )
