@@ -27,7 +27,7 @@ from mailsieve.operators import bayes, language, verdicts
 from mailsieve.operators.cleaners import nb_score_tokens, with_nb_train_tokens
 from mailsieve.session import bounded_rows, materialize, path_exists, scratch_path
 from mailsieve.sources import mailstore as M
-from mailsieve.sources import models
+from mailsieve.sources import models, versions
 from mailsieve.sources.tables import Tables
 
 STORE_ROOT = "file:/data/mailstore"
@@ -35,9 +35,10 @@ STORE_ROOT = "file:/data/mailstore"
 
 @dataclass(frozen=True)
 class MailStore:
-    """Folder layout of a mail store."""
+    """Folder layout of a mail store, and whether encodings other than UTF and Western European are to be guessed."""
 
     root: str = STORE_ROOT
+    guess_charsets: bool = False
 
     @property
     def labelled(self) -> str:
@@ -205,14 +206,19 @@ def require_both_classes_query(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- naive Bayes jobs
 
-def training_documents(files: DataFrame, stop_words: DataFrame, store: MailStore = STORE) -> DataFrame:
-    """path, label, tokens of the non-blank files of the labelled tree."""
+def labelled_texts(files: DataFrame, store: MailStore = STORE) -> DataFrame:
+    """path, label, text of the non-blank files of the labelled tree; an error if there is none."""
     tree = M.labelled_tree(files.select("path", "content"), store.labelled)
     if not tree.limit(1).collect():
         raise FileNotFoundError(f"no labelled training tree under {store.labelled}")
-    d = M.with_text(tree, encoding_col=None).where(T.has_content("text"))
+    d = M.with_text(tree, encoding_col=None, guess=store.guess_charsets).where(T.has_content("text"))
+    return d.select("path", "label", "text")
+
+
+def training_documents(files: DataFrame, stop_words: DataFrame, store: MailStore = STORE) -> DataFrame:
+    """path, label, tokens of the non-blank files of the labelled tree."""
     lists = language.StopLists.from_table(stop_words)
-    return with_nb_train_tokens(d.select("path", "label", "text"), lists).select("path", "label", "tokens")
+    return with_nb_train_tokens(labelled_texts(files, store), lists).select("path", "label", "tokens")
 
 
 def train_nb(files: DataFrame, stop_words: DataFrame, model_dir: str, store: MailStore = STORE) -> bayes.NaiveBayesModel:
@@ -233,7 +239,7 @@ def nb_train_job(spark: SparkSession, folder: str, model_dir: str | None = None)
 def inbox_documents(files: DataFrame, store: MailStore = STORE) -> DataFrame:
     """path, folder, file_name, tokens of the non-blank inbox files (scoring cleaner)."""
     f = M.inbox(files.select("path", "content"), store.inbox)
-    d = M.with_text(f, encoding_col=None).where(T.has_content("text"))
+    d = M.with_text(f, encoding_col=None, guess=store.guess_charsets).where(T.has_content("text"))
     return d.select("path", "folder", "file_name", nb_score_tokens("text").alias("tokens"))
 
 
@@ -251,8 +257,19 @@ def score_inbox(files: DataFrame, model: bayes.NaiveBayesModel, store: MailStore
 
 
 def write_lines(df: DataFrame, output_dir: str) -> None:
-    """Add verdict lines (UTF-8, one per line) as text files to ``output_dir``."""
-    df.select("line").write.mode("append").text(output_dir)
+    """Add verdict lines (UTF-8, one per line) as text files to an output, new or not."""
+    df.select("line").write.mode("append").text(versions.current(df.sparkSession, output_dir) or output_dir)
+
+
+def replace_lines(df: DataFrame, output_dir: str) -> None:
+    """Put verdict lines in the place of all lines that the output holds so far."""
+    with versions.next_version(df.sparkSession, output_dir) as folder:
+        df.select("line").write.text(folder)
+
+
+def read_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The verdict lines that an output holds now, as ``line``."""
+    return spark.read.text(versions.current(spark, output_dir) or output_dir).select(F.col("value").alias("line"))
 
 
 def listed_names(verdict_lines: DataFrame, prefix: str, output_dir: str | None = None) -> DataFrame:
@@ -260,8 +277,8 @@ def listed_names(verdict_lines: DataFrame, prefix: str, output_dir: str | None =
     spark = verdict_lines.sparkSession
     parsed = verdicts.parse_lines(verdict_lines).where(F.col("output_name").startswith(prefix))
     if output_dir and path_exists(spark, output_dir):
-        own = spark.read.text(output_dir).select(
-            F.lit(prefix).alias("output_name"), F.lit(0).cast("bigint").alias("line_no"), F.col("value").alias("line"))
+        own = read_lines(spark, output_dir).select(
+            F.lit(prefix).alias("output_name"), F.lit(0).cast("bigint").alias("line_no"), "line")
         parsed = parsed.unionByName(verdicts.parse_lines(own))
     return parsed.where("valid").select(F.col("name").alias("file_name")).distinct()
 

@@ -9,7 +9,8 @@ from pyspark.sql.window import Window
 
 from mailsieve.functions import text as T
 from mailsieve.operators import bayes, verdicts
-from mailsieve.operators.cleaners import nb_score_tokens
+from mailsieve.operators.cleaners import nb_score_tokens, with_svc_clean_text
+from mailsieve.operators.language import StopLists
 from mailsieve.plans import mailstore as MS
 from mailsieve.plans import svc_jobs
 from mailsieve.session import materialize, scratch_path
@@ -101,6 +102,32 @@ def nb_model_update(spark: SparkSession, folder: str, model_dir: str | None = No
     return models.load_nb_model(spark, model_dir).words.select("label", "word", "log_prob")
 
 
+def bulk_mailings(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that reached the store at least twice, apart from what the support-vector cleaner takes out of them.
+
+    One row for each: its first path, how many files and folders hold it, when
+    it was first and last seen, and how many copies the saved model calls spam.
+    """
+    t = Tables(spark, folder)
+    texts = M.with_text(t.mail_files.select("path", "modification_time", "content"), encoding_col=None).drop("content")
+    cleaned = with_svc_clean_text(texts, StopLists.from_table(t.stop_words)).where(F.col("clean_text") != "")
+    docs = materialize(cleaned.select(
+        "path", "modification_time", F.sha2("clean_text", 256).alias("mailing"), nb_score_tokens("text").alias("tokens")), "mailings")
+    often = materialize(docs.groupBy("mailing").agg(F.count("*").alias("n_files")).where("n_files > 1"), "bulk-mailings")
+    copies = docs.join(often, "mailing")
+    found = bayes.classify(copies.select("path", "tokens"), _saved_model(t), id_col="path")
+    judged = copies.drop("tokens").join(found, "path")
+    # By folder first, so that a message sent to very many places is summed where its files were read.
+    place = F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1)
+    per_folder = judged.groupBy("mailing", "n_files", place.alias("folder")).agg(
+        F.min("path").alias("first_path"), F.min("modification_time").alias("first_seen"),
+        F.max("modification_time").alias("last_seen"), F.count_if(bayes.verdict(F.col("predicted")) == "inf").alias("n_inf"))
+    return per_folder.groupBy("mailing", "n_files").agg(
+        F.min("first_path").alias("first_path"), F.count("*").alias("n_folders"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"), F.sum("n_inf").alias("n_inf"),
+    ).select("first_path", "n_files", "n_folders", "first_seen", "last_seen", "n_inf")
+
+
 def filter_comparison_job(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Train both filters, score the inbox with each and measure them on the hand-reviewed files.
 

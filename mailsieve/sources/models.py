@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailsieve.operators.bayes import NaiveBayesModel
 from mailsieve.session import path_exists
+from mailsieve.sources import versions
 
 
 class ModelMissing(FileNotFoundError):
@@ -40,6 +41,8 @@ def load_nb_tables(spark: SparkSession, classes_path: str, words_path: str) -> N
 
 
 def load_nb_model(spark: SparkSession, folder: str) -> NaiveBayesModel:
+    """The model in a folder, or its current version where the folder keeps versions."""
     folder = folder.rstrip("/")
+    folder = versions.current(spark, folder) or folder
     return load_nb_tables(spark, f"{folder}/classes", f"{folder}/words")
 

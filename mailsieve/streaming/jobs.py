@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsieve.operators import language
-from mailsieve.operators.cleaners import with_svc_clean_text
-from mailsieve.session import materialize
+from mailsieve.functions.text import has_content
+from mailsieve.operators import bayes, language
+from mailsieve.operators.cleaners import with_nb_train_tokens, with_svc_clean_text
+from mailsieve.plans import mailstore
+from mailsieve.session import materialize, scratch_path
 from mailsieve.sources import mailstore as M
-from mailsieve.sources import models
+from mailsieve.sources import models, versions
 from mailsieve.sources.tables import Tables
 from mailsieve.streaming import incoming as I
 
@@ -86,21 +88,55 @@ def stream_score_incoming_svc(spark: SparkSession, folder: str, model_dir: str |
     goes on where it was: a model that is there already is loaded, not trained.
     """
     from mailsieve.plans import svc_jobs
-    from mailsieve.session import path_exists, scratch_path
 
     t = Tables(spark, folder)
     model_dir = model_dir or scratch_path(spark, "svc-model")
-    if not path_exists(spark, model_dir):
+    if not svc_jobs.SvcModel.is_saved(spark, model_dir):
         model, _ = svc_jobs.fit_svc(svc_jobs.training_corpus(t.mail_files, t.stop_words))
-        model.save(spark, model_dir)
+        with versions.next_version(spark, model_dir) as new:  # an interrupted run leaves no half model behind
+            model.save(spark, new)
     loaded = svc_jobs.SvcModel.load(spark, model_dir)
     log_dir = log_dir or scratch_path(spark, "incoming-svc-log")
     I.run_to_log(I.read_stream(spark, incoming_source(folder)), svc_batch_scorer(loaded, t.stop_words),
-                 log_dir, checkpoint_dir or scratch_path(spark, "incoming-svc-checkpoint"))
+                 log_dir, checkpoint_dir or scratch_path(spark, "incoming-svc-checkpoint"), snapshots=True)
     cur = I.current_from_log(spark, log_dir).where(F.col("verdict").isNotNull())
     return cur.select("path", "delivery_id", "verdict")
 
 
-__all__ = ["incoming_current_files", "stream_score_incoming", "stream_verdict_counts_daily",
+def stream_nb_learn(spark: SparkSession, folder: str, source: str | None = None, model_dir: str | None = None,
+                    log_dir: str | None = None, checkpoint_dir: str | None = None) -> DataFrame:
+    """Add inbox files to the saved naive Bayes model as their hand reviews arrive; returns the last model's word table.
+
+    Each batch of reviews logs the word counts of its files. Then the saved
+    model is updated with all counts logged so far and becomes the next version
+    in ``model_dir``, whole or not at all. A batch that runs again after a
+    restart replaces its own counts. ``source`` holds Parquet files like the
+    ``label_reviews`` table.
+    """
+    t = Tables(spark, folder)
+    saved = models.load_nb_tables(spark, t.path("nb_model_classes"), t.path("nb_model_words"))
+    model_dir, log_dir = model_dir or scratch_path(spark, "learned-model"), log_dir or scratch_path(spark, "learned-counts")
+    lists = language.StopLists.from_table(t.stop_words)
+    inbox = M.inbox(t.mail_files.select("path", "content"), mailstore.STORE.inbox).select("path", "content")
+
+    def counts(batch: DataFrame) -> DataFrame:
+        reviews = batch.where("reviewed_label IS NOT NULL").select("path", F.col("reviewed_label").alias("label"))
+        texts = M.with_text(inbox.join(reviews, "path"), encoding_col=None).where(has_content("text"))
+        return bayes.training_statistics(with_nb_train_tokens(texts.select("path", "label", "text"), lists))
+
+    def save_model(log: DataFrame) -> None:
+        with versions.next_version(spark, model_dir) as new:
+            models.save_nb_model(bayes.update(saved, log.groupBy("label", "word").agg(F.sum("n").alias("n"))), new)
+
+    stream = spark.readStream.schema("path string, reviewed_label string, reviewed_at timestamp").parquet(
+        source or f"{folder.rstrip('/')}/label_review[s].parquet")
+    I.run_to_log(stream, counts, log_dir, checkpoint_dir or scratch_path(spark, "learned-checkpoint"),
+                 after_batch=lambda: save_model(spark.read.parquet(log_dir)))
+    if not versions.current(spark, model_dir):  # no review has arrived yet
+        save_model(spark.createDataFrame([], "label string, word string, n bigint"))
+    return models.load_nb_model(spark, model_dir).words.select("label", "word", "log_prob")
+
+
+__all__ = ["stream_nb_learn", "incoming_current_files", "stream_score_incoming", "stream_verdict_counts_daily",
            "stream_spam_share_by_folder",
            "stream_score_incoming_svc"]

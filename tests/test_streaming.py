@@ -8,10 +8,11 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from mailsieve.sources import models
+from mailsieve.sources import models, versions
 from mailsieve.sources.tables import Tables
 from mailsieve.streaming import incoming as I
 from mailsieve.plans import mailstore as MS
+from mailsieve.plans import svc_jobs
 
 
 def _drop(frame: pd.DataFrame, folder, name):
@@ -83,3 +84,36 @@ def test_folder_shares_add_up_to_the_days(spark, small):
     days = jobs.stream_verdict_counts_daily(spark, small)
     assert {tuple(r) for r in per_day.collect()} == {(r["day"], r["n_total"], r["n_inf"]) for r in days.collect()}
     assert shares.where("abs(share - n_inf / n_files) > 1e-12").count() == 0
+
+
+def test_current_verdicts_need_only_the_last_snapshot(spark, tmp_path, monkeypatch):
+    """Deliveries in five runs, late and repeated ones among them; the batches before the snapshot are not read again."""
+    monkeypatch.setattr(I, "SNAPSHOT_BATCHES", 2)
+    source, log_dir, ckpt = (str(tmp_path / name) for name in ("in", "log", "ckpt"))
+    score = lambda batch: batch.select("path", "delivery_id", "modification_time", F.col("content").cast("string").alias("verdict"))
+    want = {}
+    for run in range(5):
+        times = [pd.Timestamp("2024-01-01") + pd.Timedelta(hours=(7 * run + i) % 11) for i in range(6)]
+        rows = pd.DataFrame({"delivery_id": [6 * run + i for i in range(6)], "path": [f"f{i % (run + 2)}" for i in range(6)],
+                             "arrived_at": times, "modification_time": times, "length": 3, "content": [f"{run}-{i}".encode() for i in range(6)]})
+        _drop(rows.astype({"arrived_at": "datetime64[us]", "modification_time": "datetime64[us]"}), source, f"part-{run}")
+        for r in rows.itertuples():
+            want[r.path] = max(want.get(r.path, (pd.Timestamp(0), 0, "")), (r.modification_time, r.delivery_id, r.content.decode()))
+        I.run_to_log(I.read_stream(spark, source), score, log_dir, ckpt, snapshots=True)
+        current = I.current_from_log(spark, log_dir)
+        assert {r["path"]: (r["delivery_id"], r["verdict"]) for r in current.collect()} == {p: v[1:] for p, v in want.items()}
+    read = [f for f in current.inputFiles() if "batch_id=" in f]
+    assert versions.current(spark, f"{log_dir}/{I.SNAPSHOTS}")
+    before = spark.read.parquet(versions.current(spark, f"{log_dir}/{I.SNAPSHOTS}"))
+    assert before.select("through").distinct().collect() == [(3,)] and before.count() == before.select("path").distinct().count()
+    assert "PartitionFilters: [isnotnull(batch_id" in current._jdf.queryExecution().toString() and read
+
+
+def test_half_saved_model_is_no_model(spark, tmp_path):
+    folder = tmp_path / "model"
+    (folder / "vectorizer").mkdir(parents=True)
+    assert not svc_jobs.SvcModel.is_saved(spark, str(folder))
+    with versions.next_version(spark, str(folder)) as new:
+        for part in svc_jobs.SvcModel.PARTS:
+            spark.range(1).write.parquet(f"{new}/{part}")
+    assert svc_jobs.SvcModel.is_saved(spark, str(folder))
