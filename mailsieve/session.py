@@ -86,6 +86,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists on the path's file system."""
     fs, hpath = hadoop_path(spark, path)
