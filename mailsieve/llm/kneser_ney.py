@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mailsieve.llm.shared_files import NewFile, locate
+from mailsieve.llm.shared_files import NewFile, check_shared, locate
 from mailsieve.session import materialize, scratch_path
 
 CODE = np.uint64((1 << 48) - 1)
@@ -423,7 +423,7 @@ def train(texts: Column, docs: DataFrame, order: int = ORDER) -> NgramModel:
     if order < 2:
         raise ValueError("the order of the model must be 2 at least")
     spark = docs.sparkSession
-    folder = scratch_path(spark, "ngrams")
+    folder = check_shared(scratch_path(spark, "ngrams"))
     plain = docs.select(texts.alias("text"))
     size = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))

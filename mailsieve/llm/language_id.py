@@ -132,11 +132,12 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
     Document frequencies cover all these rows. The classifier is fitted on a
     seeded sample of about ``rows_per_language`` rows of each language, a fifth
-    of which sets the temperature instead. At most ``MAX_LANGUAGES`` languages
+    of which sets the temperature instead; rows equal in key, text and language
+    are drawn once at most. At most ``MAX_LANGUAGES`` languages
     are accepted. Without any row the model answers 'und' to everything.
     """
     known = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.lit("sample"), F.col(key).cast("string")).alias("draw")
+        F.col(text).alias("text"), F.col(lang).alias("lang"), F.xxhash64(F.lit("sample"), F.col(key).cast("string"), F.col(text)).alias("draw")
     )
     sizes = {r["lang"]: r["n"] for r in bounded_rows(known.groupBy("lang").agg(F.count("*").alias("n")), MAX_LANGUAGES, "languages")}
     languages = sorted(sizes)
@@ -151,7 +152,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
         return model
 
     share = F.create_map(*[F.lit(x) for s in languages for x in (s, min(1.0, rows_per_language / sizes[s]))])
-    sample = known.filter(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = known.filter(F.pmod("draw", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).dropDuplicates(["draw", "lang"])
 
     def vectors(batches):
         for pdf in batches:

@@ -224,11 +224,17 @@ def _picked(steps: Column, place: Column, size: Column) -> Column:
     return F.coalesce(F.exists(steps, within), F.lit(False))
 
 
-def apply_mix(docs: DataFrame, sources: Column, size: Column, patterns: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
-    """Adds ``copies``: how often the planned mix takes each document (0: not at all). No row is shuffled.
-
-    ``size`` is the number of words that the plan was made with.
+def apply_mix(
+    docs: DataFrame, sources: Column, size: Column, patterns: DataFrame, key: str = "doc_id", seed: int = 0, out: str = "copies"
+) -> DataFrame:
+    """Adds ``out``: how often the planned mix takes each document (0: not at all). No row is shuffled.
+
+    ``size`` is the number of words that the plan was made with; documents
+    without words are not taken. A column of the documents is never replaced:
+    one that is called like ``out`` is an error (see ``session.free_name``).
     """
+    if out in docs.columns:
+        raise ValueError(f"the documents have a column {out!r} already; name another one for the copies")
     plan = F.broadcast(patterns.withColumnRenamed("pattern", "planned"))  # at most MAX_PATTERNS rows
     more = F.when((F.col("words") > 0) & (_picked(F.col("steps"), F.col("place"), F.col("words")) | F.col("place").eqNullSafe(F.col("last"))), 1).otherwise(0)
     # Nested, so that no column of the documents can clash with those of the plan.
@@ -236,6 +242,6 @@ def apply_mix(docs: DataFrame, sources: Column, size: Column, patterns: DataFram
         F.struct(*docs.columns).alias("doc"), pattern_of(sources).alias("own"), size.alias("words"), seeded_order(F.col(key), seed).alias("place")
     )
     return nested.join(plan, F.col("own").eqNullSafe(F.col("planned")), "left").select(
-        *[F.col("doc")[c].alias(c) for c in docs.columns if c != "copies"],
-        (F.coalesce("whole", F.lit(0)) + more).alias("copies"),
+        *[F.col("doc")[c].alias(c) for c in docs.columns],
+        F.when(F.col("words") > 0, F.coalesce("whole", F.lit(0)) + more).otherwise(0).alias(out),
     )

@@ -30,7 +30,7 @@ _JOINT = r"(?<=[0-9)]) (?=\(?[0-9])"
 _GROUP = r"[^ \t-\r@\p{L}]++(?![^ \t-\r])"
 #: Digit groups with single blanks between them, six digits in all.
 GROUPS = rf"(?<![^ \t-\r])(?=(?:(?:[^ \t-\r0-9@\p{{L}}]|{_JOINT})*+[0-9]){{6}}){_GROUP}(?:{_JOINT}{_GROUP})++"
-CONTEXT_CHARS = 60
+CONTEXT_CHARS = (60, 2_000, 1 << 30)  # how far back context words are looked for; further only if need be
 NO_MATCHES = "cast(array() as array<struct<start:int,end:int,match:string>>)"
 
 
@@ -93,10 +93,16 @@ def fixed_spans(text: Column) -> Column:
 
 
 def _context(text: Column, start: Column) -> Column:
-    """The last two words before a place, lower-cased; null if there aren't two close by."""
-    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
-    words = F.regexp_extract(F.lower(before), r"([^ \t-\r]+[ \t-\r]+[^ \t-\r]+)[ \t-\r]*\z", 1)
-    return F.when(words != "", F.regexp_replace(words, r"[ \t-\r]+", " "))
+    """The last two words before a place, whole and lower-cased; null if there aren't two."""
+
+    def within(chars: int) -> Column:
+        before = F.substring(text, F.greatest(start - chars, F.lit(0)) + 1, F.least(start, F.lit(chars)))
+        # A blank must stand before the two words, so that none is cut; the text's own start counts as one.
+        before = F.concat(F.when(start <= chars, " ").otherwise(""), F.lower(before))
+        words = F.regexp_extract(before, r"[ \t-\r]([^ \t-\r]++[ \t-\r]++[^ \t-\r]++)[ \t-\r]*+\z", 1)
+        return F.when(words != "", F.regexp_replace(words, r"[ \t-\r]+", " "))
+
+    return F.coalesce(*map(within, CONTEXT_CHARS))
 
 
 def find_identifiers(docs: DataFrame, key: str = "doc_id", text: str = "text", rounds: int = 3, least: float = 0.8, seeds: int = 3) -> DataFrame:

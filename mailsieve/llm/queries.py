@@ -36,7 +36,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.apply_mix(sized, F.col("sources"), F.col("size"), patterns)
     per_source = F.broadcast(sources.withColumnRenamed("source", "_source"))  # bounded by the planner
     return mixed.join(per_source, F.col("source").eqNullSafe(F.col("_source")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies", "source"
     )
 
 
@@ -54,7 +54,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard of eight, its place there, and its shard if a ninth is appended."""
-    return sharding.place_in_shards(table(spark, folder, "documents"), SHARDS).withColumn("law", F.lit("key"))
+    placed = sharding.place_in_shards(table(spark, folder, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +118,8 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", held_out(7).alias("held_out"))
     model = kneser_ney.train(F.col("text"), docs.filter("not held_out"))
     found = docs.select("doc_id", "held_out", kneser_ney.score(spark, F.col("text"), model).alias("found"))
-    return found.select("doc_id", "held_out", "found.*", F.lit(model.tokens).cast("bigint").alias("train_tokens"))
+    tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return found.select("doc_id", "held_out", "found.n_tokens", "found.n_known", tokens, "found.base_score", "found.score")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

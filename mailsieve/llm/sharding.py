@@ -51,9 +51,14 @@ def key_hash(key: Column) -> Column:
     return F.xxhash64(F.coalesce(F.concat(F.lit("k"), key.cast("string")), F.lit("")))
 
 
-def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
-    """Adds ``shard`` to whole documents, in the scan itself: no row is shuffled."""
-    return docs.withColumn("shard", shard_of(F.col(key), shards))
+def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", out: str = "shard") -> DataFrame:
+    """Adds ``out``, the shard, to whole documents, in the scan itself: no row is shuffled.
+
+    A column of the documents that is called like ``out`` is an error, not replaced.
+    """
+    if out in docs.columns:
+        raise ValueError(f"the documents have a column {out!r} already; name another one for the shard")
+    return docs.withColumn(out, shard_of(F.col(key), shards))
 
 
 def place_in_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:

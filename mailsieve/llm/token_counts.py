@@ -25,7 +25,9 @@ RECOUNTED = T.StructType().add("text", "string").add("tree", TREE).add("encoded_
 EDITS = "array<struct<start:bigint,end:bigint,insert:string>>"
 
 # Pre-tokens may begin with white space but never go on from another character into it.
-_BORDER = re.compile(r"(?<=\S)(?=\s)")
+# The tokenizer's white space is Unicode's, without the separators U+001C to U+001F that Python adds.
+_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_BORDER = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

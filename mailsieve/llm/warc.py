@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsieve.llm.shared_files import NewFile, locate
+from mailsieve.llm.shared_files import NewFile, check_shared, locate
 from mailsieve.session import materialize, scratch_path
 
 MAGIC = b"\x1f\x8b\x08"
@@ -231,4 +231,4 @@ def _row(headers: dict, block: bytes, with_payload: bool) -> tuple:
 
 def archive_folder(spark) -> str:
     """A new folder in the cluster's shared storage."""
-    return scratch_path(spark, "warc")
+    return check_shared(scratch_path(spark, "warc"))

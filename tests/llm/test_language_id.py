@@ -55,3 +55,13 @@ def test_without_training_rows_everything_is_unknown(spark):
     model = language_id.train(docs)
     assert docs.select(language_id.identify(spark, docs["text"], model)["lang"]).first()[0] == "und"
     assert language_id.keep_identified(docs, model).count() == 0
+
+
+def test_rows_without_keys_and_repeated_rows_are_drawn_once(spark):
+    rng = random.Random(4)
+    rows = [(None, sentence(rng, lang, 12), lang) for lang in ("aa", "bb") for _ in range(60)]
+    rows += [(7, rows[0][1], "aa")] * 500
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs, rows_per_language=300)
+    found = docs.select("lang", language_id.identify(spark, docs["text"], model)["lang"].alias("found"))
+    assert found.filter("lang != found").count() < 5

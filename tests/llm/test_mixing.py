@@ -5,8 +5,9 @@ from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from mailsieve.llm.mixing import apply_mix, capped_targets, plan_mix, route
+from mailsieve.llm.mixing import apply_mix, capped_targets, plan_mix, route, word_count
 from mailsieve.llm.ordering import running_totals
 from tests_prose import prose
 
@@ -85,3 +86,15 @@ def test_a_very_long_document_does_not_end_the_selection(spark):
         target = {r["source"]: r["target"] for r in sources.collect()}
         for s in ("a", "b"):
             assert sum(r["size"] * r["copies"] for r in mixed if r["sources"] == [s]) == pytest.approx(target[s], rel=0.01)
+
+
+def test_columns_called_copies_and_documents_without_words(spark, documents):
+    docs = documents([("some words here", "a"), ("", "a"), (None, "b"), ("few", "b")]).withColumn("copies", F.lit("own"))
+    size = word_count(F.col("text"))
+    sized = docs.select("doc_id", F.array("source").alias("sources"), size.alias("size")).cache()
+    patterns, _ = plan_mix(sized, lambda names: [3, 1])
+    with pytest.raises(ValueError, match="copies"):
+        apply_mix(docs, F.array("source"), size, patterns)
+    rows = apply_mix(docs, F.array("source"), size, patterns, out="taken").collect()
+    assert {r["doc_id"]: r["taken"] > 0 for r in rows} == {0: True, 1: False, 2: False, 3: True}
+    assert all(r["copies"] == "own" for r in rows)

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests_prose import prose
 
@@ -35,3 +37,14 @@ def test_empty_table(spark, tmp_path, documents):
     documents([]).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_with_clashing_names_stay(spark, tmp_path, documents):
+    rng = random.Random(3)
+    texts = [prose(rng, 80) for _ in range(20)]
+    docs = documents([*texts, texts[0]]).withColumns({"copies": F.lit("mine"), "shard": F.lit("own"), "Shard_": F.lit(1)})
+    docs.unionByName(docs.limit(1)).write.parquet(f"{tmp_path}/documents.parquet")  # one row is there twice
+    spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(20))
+    assert all((r["copies"], r["shard"], r["Shard_"]) == ("mine", "own", 1) and 0 <= r["shard__"] < 8 for r in rows)

@@ -17,7 +17,7 @@ def ranks():
 def test_counts_follow_every_edit(ranks):
     count = token_counts.Counter(ranks)
     rng = random.Random(3)
-    inserts = ["", " ", "\n\n", "x", " word", "word ", "it's 12 é😀", "   ", prose(rng, 900)]
+    inserts = ["", " ", "\n\n", "x", " word", "word ", "it's 12 é😀", "   ", "a\x1c", "\x1f\x1eb", prose(rng, 900)]
     for start in ["", "a", "  \n ", "no_blank" * 300, prose(rng, 2000), "a  b\t\tc\n\n" * 200]:
         text, tree = start, token_counts.TokenTree.build(start, count)
         assert tree.tokens[1] == count(text)
