@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailsieve.llm import decontamination, language_id, mixing, sharding, simhash
 from mailsieve.llm.queries import MAX_REPEATS, SHARDS, rising_weights, table
-from mailsieve.session import materialize
+from mailsieve.session import free_name, materialize
 
 #: Short texts are often right at low scores; below this no language stands out.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -35,17 +35,18 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring the sources to their target weights: a document appears as often as the mix takes it."""
+    copies = free_name(docs, "copies")
     sources = F.array("source")
     size = mixing.word_count(F.col("text"))
     sized = materialize(docs.select("doc_id", sources.alias("sources"), size.alias("size")), "sizes")
     patterns, _ = mixing.plan_mix(sized, rising_weights, max_repeats=MAX_REPEATS)
-    mixed = mixing.apply_mix(docs, sources, size, patterns).filter("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
+    mixed = mixing.apply_mix(docs, sources, size, patterns, out=copies).filter(F.col(copies) > 0)
+    return mixed.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(copies)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's shard."""
-    return sharding.shard_documents(docs, SHARDS)
+    """Add each document's shard, in a column ``shard`` or, if there is one already, ``shard_``."""
+    return sharding.shard_documents(docs, SHARDS, out=free_name(docs, "shard"))
 
 
 STAGES = [
