@@ -11,14 +11,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyarrow.fs import FileSelector
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mailsieve.session import materialize
+from mailsieve.llm.shared_files import check_shared, locate
+from mailsieve.session import materialize, scratch_path
 
 BLOCK_ROWS = 1024
 QUERY_BLOCK = 4096
+BLOCK_SCHEMA = "width int, ids binary, forward binary, most binary, least binary"
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -29,24 +33,47 @@ def quantised(vector: Column, scale: int = 64) -> Column:
     return F.when(~odd, F.transform(exact, lambda x: F.floor(scale * x).cast("bigint")))
 
 
-def _blocks(batches):
-    """Packs the rows of a partition, sorted by id, into blocks."""
-    for pdf in batches:
-        widths = pdf["vector"].map(len)
-        for width, same in pdf.groupby(widths, sort=True):
-            for i in range(0, len(same), BLOCK_ROWS):
-                part = same.iloc[i : i + BLOCK_ROWS]
-                values = np.stack(part["vector"].to_list()).astype(np.int64).reshape(len(part), width)
-                yield pd.DataFrame({
-                    "width": [width], "ids": [part["id"].to_numpy(np.int64).tobytes()], "forward": [values.tobytes()],
-                    "most": [values.max(axis=0).tobytes()], "least": [values.min(axis=0).tobytes()],
-                })
+def _blocks(rows: int):
+    """Packs the rows of a partition into blocks of vectors of one length."""
+
+    def pack(batches):
+        for pdf in batches:
+            widths = pdf["vector"].map(len)
+            for width, same in pdf.groupby(widths, sort=True):
+                for i in range(0, len(same), rows):
+                    part = same.iloc[i : i + rows]
+                    values = np.stack(part["vector"].to_list()).astype(np.int64).reshape(len(part), width)
+                    yield pd.DataFrame({
+                        "width": [width], "ids": [part["id"].to_numpy(np.int64).tobytes()], "forward": [values.tobytes()],
+                        "most": [values.max(axis=0).tobytes()], "least": [values.min(axis=0).tobytes()],
+                    })
+
+    return pack
 
 
 def build_blocks(vectors: DataFrame) -> DataFrame:
     """Stored table of document-range blocks from columns ``id`` (bigint) and ``vector`` (array of bigint)."""
     ranged = vectors.repartitionByRange("id").sortWithinPartitions("id")
-    return materialize(ranged.mapInPandas(_blocks, "width int, ids binary, forward binary, most binary, least binary"), "blocks")
+    return materialize(ranged.mapInPandas(_blocks(BLOCK_ROWS), BLOCK_SCHEMA), "blocks")
+
+
+def store_queries(queries: DataFrame) -> str:
+    """Queries in blocks of up to QUERY_BLOCK, in a folder that tasks can read by themselves."""
+    folder = check_shared(scratch_path(queries.sparkSession, "queries"))
+    queries.mapInPandas(_blocks(QUERY_BLOCK), BLOCK_SCHEMA).write.parquet(folder)
+    return folder
+
+
+def read_queries(folder: str):
+    """Length, ids and vectors of one block of queries after the other."""
+    files, path = locate(folder)
+    for info in files.get_file_info(FileSelector(path)):
+        if info.path.endswith(".parquet"):
+            with files.open_input_file(info.path) as file:
+                for batch in ParquetFile(file).iter_batches(batch_size=1, columns=["width", "ids", "forward"]):
+                    for r in batch.to_pylist():
+                        ids = np.frombuffer(r["ids"], np.int64)
+                        yield r["width"], ids, np.frombuffer(r["forward"], np.int64).reshape(len(ids), -1)
 
 
 def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -90,54 +117,31 @@ def search_blocks(queries: tuple[np.ndarray, np.ndarray], blocks: list, k: int)
     return [(np.full(len(ids), q), ids, scores) for q, (ids, scores) in zip(query_ids, best)]
 
 
-def _searcher(shared, k: int):
+def _searcher(queries: str, k: int):
     def search(batches):
-        width, queries = shared.value
         for pdf in batches:
-            blocks = [b for b in pdf.itertuples(index=False) if b.width == width]
-            if blocks:
-                found = search_blocks(queries, blocks, k)
-                yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+            blocks = list(pdf.itertuples(index=False))
+            for width, ids, values in read_queries(queries):
+                if same := [b for b in blocks if b.width == width]:
+                    found = search_blocks((ids, values), same, k)
+                    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
 
     return search
 
 
-def _query_blocks(queries: DataFrame):
-    """Queries in blocks of equal width, at most QUERY_BLOCK each, read one partition at a time."""
-    held: dict[int, list] = {}
-    for r in queries.toLocalIterator():
-        same = held.setdefault(len(r["vector"]), [])
-        same.append(r)
-        if len(same) == QUERY_BLOCK:
-            yield len(r["vector"]), held.pop(len(r["vector"]))
-    yield from held.items()
-
-
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k best vectors for each query, exactly.
 
     ``vectors`` has ``id`` (bigint) and ``vector`` (array of bigint). Rows in
     which either is null take no part; a query is compared with vectors of its
     own length, and not with rows of its own id. Equal scores go to the smaller
-    id. Queries that repeat an id are asked once. Queries go out in blocks of
-    QUERY_BLOCK, and each block is one pass over all vectors.
+    id. Queries that repeat an id are asked once. Every task takes its share of
+    the vectors through all queries, which it reads block by block from shared
+    storage; none of them passes through the driver.
     """
-    spark = vectors.sparkSession
     usable = vectors.filter(F.col("id").isNotNull() & F.col("vector").isNotNull())
-    blocks = build_blocks(usable)
-    asked = materialize(usable.filter(is_query).dropDuplicates(["id"]), "queries")
-    passes = []
-    for width, rows in _query_blocks(asked):
-        ids = np.array([r["id"] for r in rows], np.int64)
-        values = np.array([r["vector"] for r in rows], np.int64).reshape(len(rows), width)
-        shared = spark.sparkContext.broadcast((width, (ids, values)))
-        passes.append(best_of(blocks.mapInPandas(_searcher(shared, k), FOUND_SCHEMA), k))
-    if not passes:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    found = passes[0]
-    for more in passes[1:]:
-        found = found.unionByName(more)
-    return found
+    queries = store_queries(usable.filter(is_query).dropDuplicates(["id"]))
+    return best_of(build_blocks(usable).mapInPandas(_searcher(queries, k), FOUND_SCHEMA), k)
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:
