@@ -7,7 +7,9 @@ item, and report every run of at least ``window`` words.
 
 from __future__ import annotations
 
+import pickle
 import re
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -15,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailsieve.llm.shared_files import NewFile, check_shared, locate
 from mailsieve.llm.suffix_automaton import SuffixAutomaton
+from mailsieve.session import scratch_path
 
 #: Item words for which one automaton is built; larger benchmarks take several, one after the other.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 PAIR_BITS = 22
 SPANS = T.ArrayType(T.StructType().add("first", "long").add("last", "long"))
 FOUND = T.StructType().add("n_words", "long").add("spans", SPANS).add("items", T.ArrayType(T.StringType()))
@@ -111,37 +115,47 @@ def find_items(text: Column, items: DataFrame, item_id: str = "item_id", item_te
     window. Items without words match nothing, and a null text has no words.
     Rows that repeat an item id count as one item; a null id is reported as no
     item, but its passages count as hit. Each automaton holds a bounded block
-    of items and is sent to the tasks; results of several blocks are merged.
+    of items. A single one is sent to the tasks; several are stored, and a task
+    loads one after the other for each batch of texts, so its memory doesn't
+    grow with the items.
     """
     spark = items.sparkSession
-    found = None
-    for block in _blocks(items, item_id, item_text) if items is not None else ():
-        index = spark.sparkContext.broadcast(ItemIndex(block, window))
-        here = _scanner(index)(text)
-        found = here if found is None else _merge(found, here)
-    return _scanner(spark.sparkContext.broadcast(ItemIndex({}, window)))(text) if found is None else found
+    blocks = _blocks(items, item_id, item_text)
+    first, second = next(blocks, {}), next(blocks, None)
+    if second is None:
+        index = spark.sparkContext.broadcast(ItemIndex(first, window))
+        return _scanner(lambda: [index.value])(text)
+    folder = check_shared(scratch_path(spark, "items"))
+    stored = []
+    for number, block in enumerate(chain([first, second], blocks)):
+        stored.append(f"{folder}/{number}")
+        with NewFile(stored[-1], 0) as file:
+            file.write(pickle.dumps(ItemIndex(block, window)))
+    return _scanner(lambda: map(_loaded, stored))(text)
 
 
-def _scanner(index):
+def _loaded(uri: str) -> ItemIndex:
+    files, path = locate(uri)
+    with files.open_input_stream(path) as file:
+        return pickle.loads(file.read())
+
+
+def _scanner(indexes):
+    """Scans texts with all that ``indexes`` gives, one after the other."""
+
     @F.pandas_udf(FOUND)
     def scan(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            n, spans, items = index.value.scan(text)
-            rows.append((n, [{"first": a, "last": b} for a, b in spans], sorted({i for i, _ in items if i is not None})))
+        found: list = [(0, [], set())] * len(texts)
+        for index in indexes():
+            for i, text in enumerate(texts):
+                n, spans, items = index.scan(text)
+                found[i] = (n, merged(found[i][1] + spans) if found[i][1] else spans, found[i][2] | {item for item, _ in items})
+        rows = [(n, [{"first": a, "last": b} for a, b in spans], sorted(items - {None})) for n, spans, items in found]
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return scan.asNondeterministic()  # else a filter on the result would scan every text once more
 
 
-@F.pandas_udf(FOUND)
-def _merge(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-    pairs = lambda spans: [(s["first"], s["last"]) for s in spans]
-    spans = [[{"first": f, "last": l} for f, l in merged(pairs(x) + pairs(y))] for x, y in zip(a["spans"], b["spans"])]
-    items = [sorted({*x, *y}) for x, y in zip(a["items"], b["items"])]
-    return pd.DataFrame({"n_words": a["n_words"], "spans": spans, "items": items})
-
-
 def hit_words(found: Column) -> Column:
     """Number of words inside the spans of ``find_items``."""
     return F.aggregate(found["spans"], F.lit(0).cast("bigint"), lambda n, s: n + s["last"] - s["first"])
