@@ -21,6 +21,9 @@ BASE_CONF = {
 }
 
 
+_SCRATCH: list[str] = []  # what this process has put under the checkpoint root
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "mailsieve") -> SparkSession:
     """A local session for tests and single-machine runs."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app)
@@ -57,7 +60,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint root for a table this run writes."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    _SCRATCH.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> int:
+    """Delete the tables and models that this process has stored under the checkpoint root; returns how many there were.
+
+    Results of jobs read such tables, so call this only once they are written
+    elsewhere. Nothing that another process made is touched.
+    """
+    gone = 0
+    while _SCRATCH:
+        fs, path = hadoop_path(spark, _SCRATCH.pop())
+        gone += bool(fs.delete(path, True))
+    return gone
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:

@@ -155,3 +155,31 @@ def test_both_classes_required(spark):
     counts = spark.createDataFrame([(1, 3), (0, 0)], "label int, n bigint")
     with pytest.raises(ValueError, match="clean"):
         MS.require_both_classes(counts)
+
+
+def test_approx_vocab_size(spark, folder):
+    """The sketch has a standard error below 1 percent."""
+    lists, words = _lists(folder), {}
+    for p, t in _texts(folder).items():
+        rest = p.removeprefix(ROOT + "/labelled/")
+        if rest != p and rest.count("/") == 1 and t.strip():
+            words.setdefault(rest.split("/")[0], set()).update(rules.nb_train_tokens(t, lists)[1])
+    words["*"] = set().union(*words.values())
+    got = {r["label"]: r["approx_words"] for r in MS.approx_vocab_size(spark, folder).collect()}
+    assert {label for label, own in words.items() if own} <= got.keys() <= words.keys()
+    assert all(abs(n - len(words[label])) <= 0.04 * len(words[label]) for label, n in got.items())
+
+
+def test_report_from_counts(spark):
+    """Made-up counts: a class that is never predicted, and one that never occurs."""
+    from mailsieve.operators import evaluate
+
+    counts = {("a", "a"): 6, ("a", "b"): 2, ("b", "b"): 3, ("c", "b"): 1, ("b", "d"): 1}
+    rows = evaluate.classification_report(spark.createDataFrame([(*k, n) for k, n in counts.items()], "label string, predicted string, n long"))
+    got = {r["name"]: tuple(r)[1:] for r in rows.collect()}
+    f1 = lambda p, r: 2 * p * r / (p + r) if p + r else 0.0
+    want = {c: (p, r, f1(p, r), n) for c, p, r, n in (("a", 1.0, 0.75, 8), ("b", 0.5, 0.75, 4), ("c", 0.0, 0.0, 1), ("d", 0.0, 0.0, 0))}
+    assert {c: got[c] for c in want} == {c: pytest.approx(v) for c, v in want.items()}
+    assert got["accuracy"] == pytest.approx((9 / 13, 9 / 13, 9 / 13, 13))
+    assert got["macro avg"] == pytest.approx((*(sum(v[i] for v in want.values()) / 4 for i in range(3)), 13))
+    assert got["weighted avg"] == pytest.approx((*(sum(v[i] * v[3] for v in want.values()) / 13 for i in range(3)), 13))
