@@ -22,7 +22,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 15
 LENGTHS = (1, 2, 3)
 MAX_LANGUAGES = 1000
-PREDICTED = T.StructType().add("lang", "string").add("score", "double")
+PREDICTED = T.StructType().add("lang", "string").add("score", "double").add("strangeness", "double")
 _PIECE = 1 << 20
 
 
@@ -56,6 +56,7 @@ class LanguageModel:
     weights: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
+    rarest: float = np.inf  # largest mean idf of a text learned from
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Buckets and unit-length TF-IDF weights of a text."""
@@ -64,13 +65,14 @@ class LanguageModel:
         values = (1 + np.log(counts[at])) * self.idf[at]
         return at, values / (np.sqrt(values @ values) or 1)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """Language, its probability, and how rare the text's n-grams are: 1 is the rarest text learned from."""
         if not self.languages or not has_letter(text):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0.0
         at, values = self.vector(text)
         odds = softmax((values @ self.weights[at] + self.bias) / self.temperature)
         best = int(np.argmax(odds))
-        return self.languages[best], float(odds[best])
+        return self.languages[best], float(odds[best]), float(self.idf[at].mean() / self.rarest)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -168,6 +170,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
     rows = [(np.frombuffer(a, np.int32), np.frombuffer(v, np.float32), own[s]) for a, v, s in zip(drawn["at"], drawn["value"], drawn["lang"])]
     aside = rows[::5] if len(rows) >= 10 * len(languages) else []
     fitted = [r for i, r in enumerate(rows) if i % 5] if aside else rows
+    model.rarest = max((idf[a].mean() for a, _, _ in rows if len(a)), default=np.inf)
     model.weights, model.bias = fit_ftrl(fitted, len(languages))
     scores = np.array([v @ model.weights[a] + model.bias for a, v, _ in aside]).reshape(-1, len(languages))
     model.temperature = fit_temperature(scores, np.array([k for _, _, k in aside], int))
@@ -175,18 +178,29 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "d
 
 
 def identify(spark, text: Column, model: LanguageModel) -> Column:
-    """Struct of ``lang`` ('und' for null and for texts without a letter) and ``score``, its probability."""
+    """Struct of ``lang`` ('und' for null and for texts without a letter), ``score``, its probability, and ``strangeness``.
+
+    A classifier has to choose one of its languages even for text in none of
+    them. Such text shows by n-grams that are rarer, on average, than those of
+    any text learned from: a strangeness above 1.
+    """
     shared = spark.sparkContext.broadcast(model)  # BUCKETS x languages numbers
 
     @F.pandas_udf(PREDICTED)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=PREDICTED.names)
 
     return predict.asNondeterministic()(text)  # else a filter on the result would predict again
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5) -> DataFrame:
-    """Documents whose language is found with a probability of at least ``least_score``, unchanged."""
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, text: str = "text", least_score: float = 0.5, most_strange: float = 1.15
+) -> DataFrame:
+    """Documents whose language is found with a probability of at least ``least_score``, unchanged.
+
+    Text in no learned language goes: it is over ``most_strange``.
+    """
     found = identify(docs.sparkSession, F.col(text), model)
     marked = docs.select(F.struct(*docs.columns).alias("doc"), found.alias("found"))
-    return marked.filter((F.col("found.lang") != UNKNOWN) & (F.col("found.score") >= least_score)).select("doc.*")
+    sure = (F.col("found.score") >= least_score) & (F.col("found.strangeness") <= most_strange)
+    return marked.filter((F.col("found.lang") != UNKNOWN) & sure).select("doc.*")

@@ -65,3 +65,16 @@ def test_rows_without_keys_and_repeated_rows_are_drawn_once(spark):
     model = language_id.train(docs, rows_per_language=300)
     found = docs.select("lang", language_id.identify(spark, docs["text"], model)["lang"].alias("found"))
     assert found.filter("lang != found").count() < 5
+
+
+def test_text_in_no_language_goes_and_short_clean_text_stays(spark):
+    """Held-out texts of few words, and made-up junk: random letters, another script, codes."""
+    rng = random.Random(5)
+    known = [(i, sentence(rng, lang, rng.randrange(2, 60)), lang) for i, lang in enumerate(["aa", "bb", "cc"] * 150)]
+    docs = spark.createDataFrame(known, "doc_id bigint, text string, lang string")
+    model = language_id.train(docs)
+    clean = [(sentence(rng, lang, rng.randrange(2, 9)),) for lang in ("aa", "bb", "cc") for _ in range(100)]
+    junk = [("".join(rng.choice("abcdefghijklmnopqrstuvwxyz0123456789-") for _ in range(rng.randrange(60, 300))),) for _ in range(100)]
+    junk += [("".join(rng.choice("бвгджзклмнпрст ") for _ in range(80)),) for _ in range(20)]
+    kept = lambda rows: language_id.keep_identified(spark.createDataFrame(rows, "text string"), model, least_score=0.3).count() / len(rows)
+    assert kept(clean) >= 0.99 and kept(junk) <= 0.05
