@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -289,31 +290,31 @@ def _fold_frames(c: Corpus, f: Features) -> tuple:
 SVM_GRID = [(cv, kernel, gamma) for cv in (0.1, 1.0, 10.0) for kernel, gamma in (("linear", ""), ("rbf", "scale"), ("rbf", "auto"))]
 
 
-def svm_grid_scores(data: DataFrame, gamma_of, n_in: int, grid=SVM_GRID) -> list:
+def svm_grid_scores(data: DataFrame, gamma_of, n_in: int, grid=SVM_GRID, parallelism: int = 5) -> list:
     """Mean fold accuracy per (C, kernel, gamma); ``gamma_of(fold)`` is the 'scale' gamma of the rows outside the fold.
 
     Settings that share their features are fitted together, all folds in the
     same passes: one group for the linear kernel, one for gamma 'auto', and one
-    for each fold's own 'scale' gamma.
+    for each fold's own 'scale' gamma. The groups run side by side.
     """
     y, features = (2 * F.col("label") - 1).cast("double").alias("y"), F.col("features")
     folds = list(range(N_FOLDS))
     scored = {}
 
-    def fit(column, n_features, settings, left_out, **limits):
+    def fit(column, n_features, settings, left_out):
         tasks = [(s, h) for s in settings for h in left_out]
         if tasks:
             rows = materialize(data.select(y, "fold", column), "grid-rows")
             rows = rows if "dense" in rows.columns else rows.select("y", "fold", "parts.*")
-            fits = fit_hinges(rows, n_features, [Task(s[0], h) for s, h in tasks], **limits)
+            fits = fit_hinges(rows, n_features, [Task(s[0], h) for s, h in tasks], deltas=C.KERNEL_DELTAS, rtol=C.KERNEL_RTOL)
             scored.update(zip(tasks, (f.accuracy or 0.0 for f in fits)))
 
     of = lambda kernel, gamma: [s for s in grid if s[1:] == (kernel, gamma)]
-    fit(C.sparse_parts(features).alias("parts"), n_in, of("linear", ""), folds, deltas=C.KERNEL_DELTAS, rtol=C.KERNEL_RTOL)
-    kernels = [(1.0 / n_in, of("rbf", "auto"), folds), *((gamma_of(h), of("rbf", "scale"), [h]) for h in folds)]
-    for gamma, settings, left_out in kernels:
+    groups = [(C.sparse_parts(features).alias("parts"), n_in, of("linear", ""), folds)]
+    for gamma, settings, left_out in [(1.0 / n_in, of("rbf", "auto"), folds), *((gamma_of(h), of("rbf", "scale"), [h]) for h in folds)]:
         rff = C.RandomFourierFeatures(n_in, gamma)
-        fit(rff.packed(features).alias("dense"), rff.dim, settings, left_out, deltas=C.KERNEL_DELTAS, rtol=C.KERNEL_RTOL)
+        groups.append((rff.packed(features).alias("dense"), rff.dim, settings, left_out))
+    C.run_parallel([partial(fit, *group) for group in groups], parallelism)
     return [(s, sum(scored[s, h] for h in folds) / N_FOLDS) for s in grid]
 
 
