@@ -110,9 +110,11 @@ def bulk_mailings(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = Tables(spark, folder)
     texts = M.with_text(t.mail_files.select("path", "modification_time", "content"), encoding_col=None).drop("content")
-    cleaned = with_svc_clean_text(texts, StopLists.from_table(t.stop_words)).where(F.col("clean_text") != "")
+    cleaned = with_svc_clean_text(texts, StopLists.from_table(t.stop_words))
     docs = materialize(cleaned.select(
         "path", "modification_time", F.sha2("clean_text", 256).alias("mailing"), nb_score_tokens("text").alias("tokens")), "mailings")
+    # Only now: a filter on the clean text itself would copy the whole cleaner into the filter.
+    docs = docs.where(F.col("mailing") != F.sha2(F.lit(""), 256))
     often = materialize(docs.groupBy("mailing").agg(F.count("*").alias("n_files")).where("n_files > 1"), "bulk-mailings")
     copies = docs.join(often, "mailing")
     found = bayes.classify(copies.select("path", "tokens"), _saved_model(t), id_col="path")
