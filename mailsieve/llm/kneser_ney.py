@@ -101,25 +101,47 @@ def places_in(stored: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, stored[at] == keys
 
 
+def first_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key its number among the different keys, and where each of these occurs first."""
+    at, known = pd.factorize(keys)
+    first = np.empty(len(known), np.int64)
+    first[at[::-1]] = np.arange(len(keys) - 1, -1, -1)
+    return at, first
+
+
 def bucket_of(words: list[np.ndarray], frequent: np.ndarray, buckets: int) -> np.ndarray:
     """Sequences are dealt by the shortest run of words before the last that isn't frequent, or else as a whole.
 
     So all sequences that share an infrequent context are in one bucket.
     """
-    by = hash_of(words)
-    for first in range(len(words) - 1):
-        context = hash_of(words[first:-1])
-        by = np.where(places_in(frequent, context)[1], by, context)
+    by, left = np.empty(len(words[0]), np.uint64), np.arange(len(words[0]))
+    for first in range(len(words) - 2, -1, -1):
+        by[left] = context = hash_of([w[left] for w in words[first:-1]])
+        left = left[places_in(frequent, context)[1]]
+    by[left] = hash_of([w[left] for w in words])
     return ((by & ~CONTEXT) % np.uint64(buckets)).astype(np.int64)
 
 
 def merged(words: list[np.ndarray], *values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
-    """The keys of the distinct sequences in order, their words, and each value summed by sequence."""
+    """The keys of the distinct sequences in order, their words, and each value summed by sequence.
+
+    Different sequences with the same key stay apart.
+    """
     keys = key_of(words)
     order = np.argsort(keys)
-    keys = keys[order]
-    new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[new], [w[order[new]] for w in words], [np.add.reduceat(v[order], new) for v in values]
+    keys, words = keys[order], [w[order] for w in words]
+    other = np.logical_or.reduce([w[1:] != w[:-1] for w in words])
+    if (clash := other & (keys[1:] == keys[:-1])).any():  # bring equal sequences together within these keys
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        mixed = np.logical_or.reduceat(np.r_[False, clash], first)
+        at = np.flatnonzero(np.repeat(mixed, np.diff(np.r_[first, len(keys)])))
+        by = at[np.lexsort([*(w[at] for w in words), keys[at]])]
+        order[at] = order[by]
+        for w in words:
+            w[at] = w[by]
+        other = np.logical_or.reduce([w[1:] != w[:-1] for w in words])
+    new = np.flatnonzero(np.r_[True, other])
+    return keys[new], [w[new] for w in words], [np.add.reduceat(v[order], new) for v in values]
 
 
 def _planes(x: np.ndarray, kind: str) -> bytes:
@@ -366,19 +388,22 @@ class NgramModel:
         """(tokens, known tokens, add-one unigram score, model score) of several texts, scores in log10."""
         words = sequences(codes, self.order)
         tally, cut = self.tallies[1], self.discounts[1]
-        count, places = self._find(words[-1:])
+        at, known = pd.factorize(words[-1])  # each different word is looked up once
+        count, places = self._find([known])[:, at]
         total, vocabulary = max(1, int(tally[6])), int(tally[5])
         left = cut[1:] @ tally[[0, 1, 4]] / total if tally[6] else 1.0
         chance = np.maximum(places - cut[np.minimum(places, 3)], 0) / total + left / (vocabulary + 1)
         for length in range(2, self.order + 1):
-            own, cut = words[-length:], self.discounts[length]
+            cut = self.discounts[length]
+            at, first = first_places(hash_of(words[-length:]))
+            own = [w[first] for w in words[-length:]]
             counts, *stats = self._find(own)
             stats = np.stack(stats)
-            at, shared = places_in(self.frequent, hash_of(own[:-1]))
-            stats[:, shared] = self.frequent_stats[length][:, at[shared]]
+            place, shared = places_in(self.frequent, hash_of(own[:-1]))
+            stats[:, shared] = self.frequent_stats[length][:, place[shared]]
             seen = np.maximum(stats[0], 1)
             given = np.maximum(counts - cut[np.minimum(counts, 3)], 0) / seen
-            chance = given + np.where(stats[0] > 0, cut[1:] @ stats[1:] / seen, 1.0) * chance
+            chance = given[at] + np.where(stats[0] > 0, cut[1:] @ stats[1:] / seen, 1.0)[at] * chance
         base = np.log10((count + 1) / (self.tokens + vocabulary + 1))
         starts = np.cumsum([0, *map(len, codes[:-1])])
         sums = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), base, np.log10(chance))]

@@ -87,5 +87,17 @@ def test_longer_phrases_count(spark, documents):
     assert usual > odd + 0.5
 
 
+def test_many_words_after_the_same_ones(spark, run):
+    """Every text starts with a word of its own, and each of these counts for itself."""
+    texts = [f"Word{i}" for i in range(30_000)]
+    learn = [i for i in range(len(texts)) if zlib.crc32(str(i).encode()) % 7 != 2]
+    size, words = 2 * len(learn), len(learn) + 1
+    known = math.log10(2 / (size + words + 1)) + math.log10((len(learn) + 1) / (size + words + 1))
+    rows = [r for r in run("scored_documents", spark, texts) if not r["held_out"]]
+    assert len(rows) == len(learn)
+    assert {r["n_known"] for r in rows} == {2}
+    assert [r["base_score"] for r in rows] == pytest.approx([known] * len(rows), rel=1e-9)
+
+
 def test_without_training_text(spark, run):
     assert run("scored_documents", spark, []) == []
