@@ -41,12 +41,7 @@ def fit_trigram_model(docs: DataFrame, text_col: str = "text", label_col: str =
 def predict_language(docs: DataFrame, model: bayes.NaiveBayesModel, text_col: str = "text") -> DataFrame:
     """doc_id, lang_pred, known (the text has at least one trigram of the model)."""
     grams = docs.select("doc_id", trigrams(text_col).alias("tokens"))
-    pred = bayes.classify(grams, model)
-    known = bayes.document_term_counts(grams, "doc_id").join(
-        model.words.select(F.col("word").alias("term")).distinct(), "term", "left_semi"
-    ).select("doc_id").distinct().withColumn("known", F.lit(True))
-    return pred.join(known, "doc_id", "left").select(
-        "doc_id", F.col("predicted").alias("lang_pred"), F.coalesce("known", F.lit(False)).alias("known"))
+    return bayes.classify_known(grams, model).select("doc_id", F.col("predicted").alias("lang_pred"), "known")
 
 
 def detect_language_ngram(spark: SparkSession, folder: str) -> DataFrame:

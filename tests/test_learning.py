@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -153,6 +154,24 @@ def test_trigram_language_model_is_learned(spark, small):
     assert r["n"] > 0 and r["right"] >= 0.95 * r["n"]
 
 
+def test_texts_are_scored_without_shuffling_their_trigrams(spark, monkeypatch):
+    from mailsieve.operators import bayes
+    from mailsieve.plans import detectors
+
+    known = [(0, "the cat and the dog", "en"), (1, "der hund und die katze", "de"), (2, "le chat et le chien", "fr")]
+    model = detectors.fit_trigram_model(spark.createDataFrame(known, "doc_id long, text string, lang string"))
+    asked = [(0, "the dog"), (1, "und der hund"), (2, "le chien"), (3, None), (4, ""), (5, "0123456789"), (None, "die katze"), (0, "the cat")]
+    docs = spark.createDataFrame(asked, "doc_id long, text string")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    found = detectors.predict_language(docs, model)
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, \w*term", found._jdf.queryExecution().toString())
+    got = rows(found)
+    assert [r[1:] for r in got if r[0] in (0, 1, 2, None)] == [("en", True), ("de", True), ("fr", True), ("de", False)]
+    assert [r[2] for r in got if r[0] in (3, 4, 5)] == [False] * 3
+    monkeypatch.setattr(bayes, "BROADCAST_VALUES", 0)  # a model too large to be sent to every task
+    assert rows(detectors.predict_language(docs, model)) == got
+
+
 def test_forest_reaches_the_majority_rate(spark, small):
     rows = FE.random_forest(spark, small).collect()
     spam = sum(r["label"] for r in rows)
