@@ -172,6 +172,16 @@ def test_texts_are_scored_without_shuffling_their_trigrams(spark, monkeypatch):
     assert rows(detectors.predict_language(docs, model)) == got
 
 
+def test_statistical_language_codes(spark, tmp_path):
+    from mailsieve.plans import detectors
+
+    texts = [(0, "the cat and the dog", "en"), (1, "der hund und die katze", "de"), (2, "the dog", None), (3, "0123456789", None), (4, None, "en")]
+    spark.createDataFrame(texts, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = detectors.detect_language_statistical(spark, str(tmp_path))
+    assert not re.search(r"hashpartitioning\(doc_id#\d+L?, \w*term", found._jdf.queryExecution().toString())
+    assert dict(map(tuple, found.collect())) == {0: "en", 1: "de", 2: "en", 3: "unknown", 4: "unknown"}
+
+
 def test_forest_reaches_the_majority_rate(spark, small):
     rows = FE.random_forest(spark, small).collect()
     spam = sum(r["label"] for r in rows)
