@@ -237,3 +237,36 @@ def test_grid_tells_minimum_split_sizes_apart(separable):
     grid = [(5, None, 2, 1), (5, None, 60, 1), (5, 3, 2, 2)]
     scores = dict(FE.forest_grid_scores(data.cache(), grid))
     assert list(scores) == grid and scores[grid[0]] != scores[grid[1]]
+
+
+def test_one_forest_holds_those_with_smaller_limits(spark, separable):
+    train, test = separable
+    noisy = train.withColumn("label", F.when(F.col("id") % 7 == 0, 1 - F.col("label")).otherwise(F.col("label")))
+    grown = C.forest(9, None, 1).fit(noisy)
+
+    def verdict(tree, x, depth, split):
+        node, level = tree._java_obj.rootNode(), 0
+        while node.subtreeDepth() > 0 and level != depth and node.impurityStats().rawCount() >= split:
+            rule = node.split()
+            node = node.leftChild() if x[rule.featureIndex()] <= rule.threshold() else node.rightChild()
+            level += 1
+        spam, clean = (node.impurityStats().stats()[k] for k in (1, 0))
+        return spam / (spam + clean)
+
+    rows = test.collect()
+    settings = [(n, d, split) for n in (4, 9) for d in (None, 0, 3) for split in (2, 15)]
+    got = C.settings_right(spark, grown, test, settings)
+    for (n, depth, split), share in zip(settings, got):
+        said = [np.mean([verdict(t, r["features"], depth, split) for t in grown.trees[:n]]) > 0.5 for r in rows]
+        assert abs(share - np.mean([p == (r["label"] == 1) for p, r in zip(said, rows)])) < 1e-9
+    assert len(set(got)) > 1
+    assert abs(got[settings.index((9, None, 2))] - _acc(grown.transform(test))) < 1e-9
+
+
+def test_a_grid_grows_one_forest_for_each_leaf_size_and_fold(separable, monkeypatch):
+    train, _ = separable
+    asked, forest = [], C.forest
+    monkeypatch.setattr(C, "forest", lambda *a, **k: asked.append(a) or forest(*a, **k))
+    grid = [(n, d, split, leaf) for d in (None, 2) for leaf in (1, 2) for split in (2, 5) for n in (3, 6)]
+    scores = FE.forest_grid_scores(train.withColumn("fold", (F.col("id") % 3).cast("int")), grid)
+    assert [s for s, _ in scores] == grid and sorted(asked) == [(6, 30, leaf) for leaf in (1, 2) for _ in range(3)]
