@@ -270,3 +270,20 @@ def test_a_grid_grows_one_forest_for_each_leaf_size_and_fold(separable, monkeypa
     grid = [(n, d, split, leaf) for d in (None, 2) for leaf in (1, 2) for split in (2, 5) for n in (3, 6)]
     scores = FE.forest_grid_scores(train.withColumn("fold", (F.col("id") % 3).cast("int")), grid)
     assert [s for s, _ in scores] == grid and sorted(asked) == [(6, 30, leaf) for leaf in (1, 2) for _ in range(3)]
+
+
+def test_random_features_with_and_without_the_whole_matrix(spark, separable, monkeypatch):
+    train, _ = separable
+    random = C.RandomFourierFeatures(60, 1.0, dim=100)  # more features than the 64 padded terms
+    of = lambda: np.array([r["z"] for r in train.orderBy("id").select(random.features(F.col("features")).alias("z")).collect()])
+    whole = of()
+    monkeypatch.setattr(C, "MATRIX_VALUES", 0)
+    assert np.abs(whole - of()).max() < 1e-5
+
+
+def test_kernel_fit_takes_few_passes(separable, monkeypatch):
+    train, _ = separable
+    passes, partials = [], hinge._partials
+    monkeypatch.setattr(hinge, "_partials", lambda *a: passes.append(1) or partials(*a))
+    C.RbfSvm.fit(train, 60, gamma=1.0, c=10.0, dim=512, exact=True)
+    assert len(passes) <= 100
