@@ -105,6 +105,21 @@ def test_linear_svm_learns(separable):
     assert _acc(C.fit_linear(train, 1.0).transform(test)) == 1.0
 
 
+def test_linear_fit_is_near_the_minimum_after_few_passes(separable, monkeypatch):
+    train, _ = separable
+    noisy = train.withColumn("label", F.when(F.col("id") % 10 == 1, 1 - F.col("label")).otherwise(F.col("label"))).coalesce(1)
+    rows = noisy.collect()
+    x, y = np.array([r["features"].toArray() for r in rows]), np.array([2 * r["label"] - 1 for r in rows])
+    passes, partials = [], hinge._partials
+    monkeypatch.setattr(hinge, "_partials", lambda *a: passes.append(1) or partials(*a))
+    model = C.fit_linear(noisy)
+    assert 0 < len(passes) <= 300
+    a, _ = ref.smo(x @ x.T, y, C=1.0)
+    w = (a * y) @ x
+    best = ref.primal_objective(x, y, w, ref.best_bias(x @ w, y))
+    assert ref.primal_objective(x, y, model.weights, model.bias) <= best * 1.01
+
+
 def test_rbf_svm_learns(separable):
     train, test = separable
     model = C.RbfSvm.fit(train, 60, gamma=1.0, c=10.0, dim=512)
@@ -272,6 +287,23 @@ def test_a_grid_grows_one_forest_for_each_leaf_size_and_fold(separable, monkeypa
     assert [s for s, _ in scores] == grid and sorted(asked) == [(6, 30, leaf) for leaf in (1, 2) for _ in range(3)]
 
 
+def test_forests_of_a_grid_grow_on_all_cores(spark, separable, monkeypatch):
+    train, _ = separable
+    parts, forest = [], C.forest
+
+    class Watched:
+        def __init__(self, *settings):
+            self.forest = forest(*settings)
+
+        def fit(self, rows):
+            parts.append(rows.rdd.getNumPartitions())
+            return self.forest.fit(rows)
+
+    monkeypatch.setattr(C, "forest", Watched)
+    FE.forest_grid_scores(train.withColumn("fold", (F.col("id") % 3).cast("int")).coalesce(1), [(2, 2, 2, 1)])
+    assert parts == [spark.sparkContext.defaultParallelism] * 3
+
+
 def test_random_features_with_and_without_the_whole_matrix(spark, separable, monkeypatch):
     train, _ = separable
     random = C.RandomFourierFeatures(60, 1.0, dim=100)  # more features than the 64 padded terms
