@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import rules
-from mailsieve.operators import verdicts
+from mailsieve.operators import bayes, verdicts
 from mailsieve.plans import documents as D
 from mailsieve.plans import mailstore as MS
 from mailsieve.sources import models
@@ -183,3 +184,22 @@ def test_report_from_counts(spark):
     assert got["accuracy"] == pytest.approx((9 / 13, 9 / 13, 9 / 13, 13))
     assert got["macro avg"] == pytest.approx((*(sum(v[i] for v in want.values()) / 4 for i in range(3)), 13))
     assert got["weighted avg"] == pytest.approx((*(sum(v[i] * v[3] for v in want.values()) / 13 for i in range(3)), 13))
+
+
+def test_scores_do_not_depend_on_the_words_sent_to_every_task(spark, monkeypatch):
+    train = [("Spam", ["win"] * 5 + ["prize"] * 2 + ["now"]), ("Clean", ["meeting"] * 4 + ["now"] * 3 + ["agenda"])]
+    model = bayes.fit(bayes.training_statistics(spark.createDataFrame(train, "label string, tokens array<string>")))
+    texts = [(1, ["win", "now", "win"]), (2, ["agenda", "prize", "prize", "new"]), (3, []), (4, None), (None, ["meeting"]), (1, ["agenda"]), (5, ["new"])]
+    docs = spark.createDataFrame(texts, "doc_id long, tokens array<string>")
+    priors, lp = {r["label"]: r["log_prior"] for r in model.classes.collect()}, {}
+    for r in model.words.collect():
+        lp[r["label"], r["word"]] = r["log_prob"]
+    want = {i: {c: p + sum(lp.get((c, w), 0.0) for d, ws in texts if d == i for w in ws or []) for c, p in priors.items()} for i, _ in texts}
+    for values in (bayes.BROADCAST_VALUES, 6, 0):  # all words, some, none
+        monkeypatch.setattr(bayes, "BROADCAST_VALUES", values)
+        found = bayes.class_scores(docs, model)
+        # One row for each document is shuffled, not one for each of its words.
+        assert not re.search(r"hashpartitioning\(doc_id#\d+L?, \w*term", found._jdf.queryExecution().toString())
+        got = {r["doc_id"]: {s["label"]: s["score"] for s in r["scores"]} for r in found.collect()}
+        assert got.keys() == want.keys()
+        assert all(got[i] == pytest.approx(want[i]) for i in want)
